@@ -88,7 +88,7 @@ def fixed_text(c, digits: int) -> Column:
     """The number with a fixed count of decimals, rounded half to even on the
     exact binary value (as Python's format does), without grouping."""
     pattern = "0" if digits == 0 else "0." + "0" * digits
-    return F.format_number(col_(c), pattern)
+    return F.call_function("format_number", col_(c), F.lit(pattern))
 
 
 def percent_text(c) -> Column:

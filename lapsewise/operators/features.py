@@ -87,3 +87,39 @@ def feature_table(subscribers: DataFrame, scoring_cohort: DataFrame, generations
     """One zero-filled row of 54 features per labelled or cohort user."""
     parts = feature_parts(generations, subscriptions, purchases, payment_attempts, signup_quizzes)
     return assemble_features(population(subscribers, scoring_cohort), parts)
+
+
+def _feature_table_sql() -> str:
+    from .generations import (ACTIVATION_DELAY_SQL, GENERATION_RATES_SQL, GENERATION_TREND_SQL,
+                              GENERATION_USAGE_SQL)
+    from .payments import HIGH_RISK_USERS_SQL, PAYMENT_FEATURES_SQL
+    from .purchases import PURCHASE_FEATURES_SQL
+    from .quizzes import QUIZ_FEATURES_SQL
+    from .subscriptions import SUBSCRIPTION_FEATURES_SQL
+
+    filled = ",\n  ".join(f"coalesce(CAST({c} AS DOUBLE), 0.0) AS {c}" for c in FEATURE_COLUMNS)
+    return f"""
+WITH pop AS (
+  SELECT user_id, bool_or(t) AS in_training, bool_or(s) AS in_scoring FROM (
+    SELECT user_id, true AS t, false AS s FROM subscribers WHERE user_id IS NOT NULL
+    UNION ALL SELECT user_id, false, true FROM scoring_cohort WHERE user_id IS NOT NULL)
+  GROUP BY user_id),
+pay AS ({PAYMENT_FEATURES_SQL}),
+risk AS ({HIGH_RISK_USERS_SQL}),
+pur AS ({PURCHASE_FEATURES_SQL}),
+sub AS ({SUBSCRIPTION_FEATURES_SQL}),
+usage AS ({GENERATION_USAGE_SQL}),
+rates AS ({GENERATION_RATES_SQL}),
+trend AS ({GENERATION_TREND_SQL}),
+act AS ({ACTIVATION_DELAY_SQL}),
+quiz AS ({QUIZ_FEATURES_SQL})
+SELECT pop.user_id, in_training, in_scoring,
+  {filled}
+FROM pop
+LEFT JOIN pay USING (user_id) LEFT JOIN risk USING (user_id) LEFT JOIN pur USING (user_id)
+LEFT JOIN sub USING (user_id) LEFT JOIN usage USING (user_id) LEFT JOIN rates USING (user_id)
+LEFT JOIN trend USING (user_id) LEFT JOIN act USING (user_id) LEFT JOIN quiz USING (user_id)
+"""
+
+
+FEATURE_TABLE_SQL = _feature_table_sql()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import flag
 from ..functions.grouping import first_per_key
+from .subscriptions import SUBSCRIPTION_FEATURES_SQL
 
 
 def churn_labels(subscribers: DataFrame) -> DataFrame:
@@ -100,3 +101,15 @@ SELECT count(*) AS n_users, count(*) FILTER (WHERE churned = 1) AS n_churned,
   greatest(max(coalesce(CAST(p.total_purchases AS DOUBLE), 0.0)), 1.0) AS max_purchases
 FROM labels l LEFT JOIN purch p ON l.user_id = p.user_id
 """
+
+CHURN_RATE_BY_SEGMENT_SQL = f"""
+WITH labels AS ({CHURN_LABELS_SQL}),
+subs AS (SELECT user_id, plan_tier, user_country_tier FROM ({SUBSCRIPTION_FEATURES_SQL}))
+SELECT CAST(coalesce(plan_tier, 0) AS INTEGER) AS plan_tier,
+  CAST(coalesce(user_country_tier, 0) AS INTEGER) AS user_country_tier,
+  count(*) AS users, count(*) FILTER (WHERE churned = 1) AS churned,
+  count(*) FILTER (WHERE is_invol = 1) AS invol,
+  (count(*) FILTER (WHERE churned = 1)) / count(*) AS churn_rate
+FROM labels LEFT JOIN subs USING (user_id)
+GROUP BY 1, 2
+"""

@@ -97,3 +97,16 @@ SELECT user_id,
        WHEN 'enterprise' THEN 100 ELSE 1 END AS INTEGER) AS team_size_num
 FROM ({FIRST_QUIZ_SQL})
 """
+
+USER_PROFILES_SQL = f"""
+WITH users AS (SELECT DISTINCT user_id FROM scoring_cohort WHERE user_id IS NOT NULL),
+q AS ({FIRST_QUIZ_SQL}),
+used AS (SELECT user_id, list_sort(list_distinct(list(generation_type) FILTER (WHERE generation_type IS NOT NULL))) AS used_models
+         FROM generations WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT u.user_id,
+  coalesce(lower(regexp_replace(q.role, '^\\s+|\\s+$', '', 'g')), '') AS role,
+  coalesce(lower(regexp_replace(q.experience, '^\\s+|\\s+$', '', 'g')), '') AS experience,
+  coalesce(q.first_feature, '') AS first_feature,
+  coalesce(used.used_models, []) AS used_models
+FROM users u LEFT JOIN q USING (user_id) LEFT JOIN used USING (user_id)
+"""

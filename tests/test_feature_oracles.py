@@ -43,3 +43,19 @@ CASES = [
 def test_matches_oracle(spark, data_root, job, sql, scale):
     folder = f"{data_root}/{scale}"
     assert_same(job(spark, folder), duck(folder, sql))
+
+
+from lapsewise.operators import features as feat
+
+MORE = [
+    (jobs.feature_table_job, feat.FEATURE_TABLE_SQL),
+    (jobs.churn_rate_by_segment_job, lab.CHURN_RATE_BY_SEGMENT_SQL),
+    (jobs.user_profiles_job, quiz.USER_PROFILES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_assembled_tables_match_oracle(spark, data_root, job, sql, scale):
+    folder = f"{data_root}/{scale}"
+    assert_same(job(spark, folder), duck(folder, sql))
