@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
-from .generations import activation_delay_from, generation_stats
+from ..functions.columns import country_tier, plan_tier
+from .generations import activation_days, generation_stats
 from .payments import payment_features
 from .purchases import purchase_features
 from .quizzes import QUIZ_FEATURES, first_quiz_per_user, quiz_features_from
-from .subscriptions import original_subscriptions, subscription_features
+from .subscriptions import original_subscriptions
 
 FEATURE_COLUMNS = config.FEATURES
 
@@ -31,25 +32,46 @@ class UserFeatureParts:
 
     payments: DataFrame
     purchases: DataFrame
-    subscriptions: DataFrame
-    generations: DataFrame
-    activation: DataFrame
+    activity: DataFrame
     quizzes: DataFrame
+    generations: DataFrame
     first_quiz: DataFrame
 
 
+GENERATION_FEATURES = ["gen_count", "completion_rate", "nsfw_rate", "fail_rate_gen", "avg_credit_cost",
+                       "total_credits", "unique_models", "gen_trend", "frustration_score", "avg_resolution",
+                       "max_resolution", "avg_duration", "max_duration"]
+
+
+def activity_features(stats: DataFrame, first_subscription: DataFrame) -> DataFrame:
+    """Generation features, activation delay and subscription features in one
+    table, from one aggregate of each source (a full outer join of two
+    tables that are both partitioned by user)."""
+    gens = stats.select("user_id", *GENERATION_FEATURES, "first_gen_at", F.lit(True).alias("_g"))
+    subs = first_subscription.select("user_id", "subscription_start_date", "subscription_plan", "country_code",
+                                     F.lit(True).alias("_s"))
+    both = gens.join(subs, "user_id", "full")
+    delay = (F.when(F.col("_g").isNull(), F.lit(None).cast("double"))
+             .when(F.col("_s").isNull(), F.lit(0.0))
+             .otherwise(activation_days(F.col("first_gen_at"), F.col("subscription_start_date"))))
+    subscribed = F.col("_s").isNotNull()
+    return both.select(
+        "user_id", *GENERATION_FEATURES, delay.alias("days_to_first_gen"),
+        F.when(subscribed, plan_tier("subscription_plan")).alias("plan_tier"),
+        F.when(subscribed, country_tier("country_code")).alias("user_country_tier"),
+    )
+
+
 def feature_parts(generations: DataFrame, subscriptions: DataFrame, purchases: DataFrame,
                   payment_attempts: DataFrame, signup_quizzes: DataFrame) -> UserFeatureParts:
     stats = generation_stats(generations)
-    first_sub = original_subscriptions(subscriptions)
     first_quiz = first_quiz_per_user(signup_quizzes)
     return UserFeatureParts(
         payments=payment_features(payment_attempts, purchases, with_high_risk=True),
         purchases=purchase_features(purchases),
-        subscriptions=subscription_features(subscriptions),
-        generations=stats,
-        activation=activation_delay_from(stats, first_sub).select("user_id", "days_to_first_gen"),
+        activity=activity_features(stats, original_subscriptions(subscriptions)),
         quizzes=quiz_features_from(first_quiz).select("user_id", *QUIZ_FEATURES),
+        generations=stats,
         first_quiz=first_quiz,
     )
 
@@ -66,19 +88,13 @@ def population(subscribers: DataFrame, scoring_cohort: DataFrame) -> DataFrame:
 def assemble_features(users: DataFrame, parts: UserFeatureParts) -> DataFrame:
     """Left-joins the per-user parts onto ``users`` and zero-fills all 54
     features as doubles, in the fixed order."""
-    gen_cols = ["gen_count", "completion_rate", "nsfw_rate", "fail_rate_gen", "avg_credit_cost",
-                "total_credits", "unique_models", "gen_trend", "frustration_score", "avg_resolution",
-                "max_resolution", "avg_duration", "max_duration"]
     df = (users
           .join(parts.payments, "user_id", "left")
           .join(parts.purchases, "user_id", "left")
-          .join(parts.subscriptions, "user_id", "left")
-          .join(parts.generations.select("user_id", *gen_cols), "user_id", "left")
-          .join(parts.activation, "user_id", "left")
+          .join(parts.activity, "user_id", "left")
           .join(parts.quizzes, "user_id", "left"))
-    keep = [c for c in users.columns]
     filled = [F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)).alias(c) for c in FEATURE_COLUMNS]
-    return df.select(*keep, *filled)
+    return df.select(*users.columns, *filled)
 
 
 def feature_table(subscribers: DataFrame, scoring_cohort: DataFrame, generations: DataFrame,

@@ -3,7 +3,7 @@ country failure risk and per-user payment behaviour."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import country_tier, flag, null_if_nan, safe_ratio, text_true
@@ -75,13 +75,16 @@ def link_transactions(payment_attempts: DataFrame, purchases: DataFrame) -> Data
 def country_risk(payment_attempts: DataFrame) -> DataFrame:
     """Failure share per billing country; high risk above the mean country.
 
-    The mean over countries is a scalar subquery, so no join is needed.
+    The attempts are reduced to one row per country first; the unweighted
+    mean over that small table (its size is the number of distinct country
+    codes, not of attempts) is a window over all of it, so the attempts are
+    scanned once.
     """
     rates = (payment_attempts.where(F.col("billing_address_country").isNotNull())
              .groupBy("billing_address_country")
              .agg(F.count(F.lit(1)).alias("attempts"),
                   F.avg(flag(F.col("failure_code").isNotNull())).alias("fail_rate")))
-    mean_rate = rates.select(F.avg("fail_rate")).scalar()
+    mean_rate = F.avg("fail_rate").over(Window.partitionBy())
     return rates.withColumn("high_risk", F.col("fail_rate") > mean_rate)
 
 
