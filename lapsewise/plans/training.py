@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..operators import labels as lab
 from ..operators import metrics, sampling, thresholds
+from ..operators.explain_summary import feature_importance
 from ..operators.features import assemble_features, feature_parts, population
 from ..session import work_dir
 from . import models
@@ -207,9 +208,10 @@ class Run:
         rest = scored.where(F.col("churn_prob") < F.lit(cut["threshold"])).withColumn(
             "invol_prob", F.lit(None).cast("double"))
         typed = models.positive_probability(m2, models.feature_vectors(at_risk, FEATURES), "invol_prob")
-        both = typed.unionByName(rest)
-        return thresholds.assign_churn_type(both.select("user_id", "churn_prob", "invol_prob"),
-                                            cut["threshold"]), cut
+        both = typed.unionByName(rest).select("user_id", "churn_prob", "invol_prob")
+        assigned = thresholds.assign_churn_type(both, cut["threshold"])
+        assigned.write.mode("overwrite").parquet(f"{self.path}/scored_cohort")
+        return spark.read.parquet(f"{self.path}/scored_cohort"), cut
 
     def explain_cohort(self) -> DataFrame:
         _, _, _, path = self.churn_model()
@@ -243,3 +245,9 @@ def score_cohort_with_models_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def explain_churn_job(spark: SparkSession, folder: str) -> DataFrame:
     return Run(spark, folder).explain_cohort()
+
+
+def model_feature_importance_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Features ranked by mean absolute attribution of the stage-1 model
+    over its holdout users: the data behind a summary plot."""
+    return feature_importance(Run(spark, folder).explain_holdout())
