@@ -20,7 +20,7 @@ from ..functions.columns import country_tier, plan_tier
 from .generations import activation_days, generation_stats
 from .payments import payment_features
 from .purchases import purchase_features
-from .quizzes import QUIZ_FEATURES, first_quiz_per_user, quiz_features_from
+from .quizzes import first_quiz_per_user, profile_answer_columns, quiz_feature_columns
 from .subscriptions import original_subscriptions
 
 FEATURE_COLUMNS = config.FEATURES
@@ -47,7 +47,7 @@ def activity_features(stats: DataFrame, first_subscription: DataFrame) -> DataFr
     """Generation features, activation delay and subscription features in one
     table, from one aggregate of each source (a full outer join of two
     tables that are both partitioned by user)."""
-    gens = stats.select("user_id", *GENERATION_FEATURES, "first_gen_at", F.lit(True).alias("_g"))
+    gens = stats.select("user_id", *GENERATION_FEATURES, "used_models", "first_gen_at", F.lit(True).alias("_g"))
     subs = first_subscription.select("user_id", "subscription_start_date", "subscription_plan", "country_code",
                                      F.lit(True).alias("_s"))
     both = gens.join(subs, "user_id", "full")
@@ -56,7 +56,7 @@ def activity_features(stats: DataFrame, first_subscription: DataFrame) -> DataFr
              .otherwise(activation_days(F.col("first_gen_at"), F.col("subscription_start_date"))))
     subscribed = F.col("_s").isNotNull()
     return both.select(
-        "user_id", *GENERATION_FEATURES, delay.alias("days_to_first_gen"),
+        "user_id", *GENERATION_FEATURES, "used_models", delay.alias("days_to_first_gen"),
         F.when(subscribed, plan_tier("subscription_plan")).alias("plan_tier"),
         F.when(subscribed, country_tier("country_code")).alias("user_country_tier"),
     )
@@ -70,7 +70,7 @@ def feature_parts(generations: DataFrame, subscriptions: DataFrame, purchases: D
         payments=payment_features(payment_attempts, purchases, with_high_risk=True),
         purchases=purchase_features(purchases),
         activity=activity_features(stats, original_subscriptions(subscriptions)),
-        quizzes=quiz_features_from(first_quiz).select("user_id", *QUIZ_FEATURES),
+        quizzes=first_quiz.select("user_id", *quiz_feature_columns(), *profile_answer_columns()),
         generations=stats,
         first_quiz=first_quiz,
     )
@@ -85,16 +85,29 @@ def population(subscribers: DataFrame, scoring_cohort: DataFrame) -> DataFrame:
     return ids.groupBy("user_id").agg(F.bool_or("t").alias("in_training"), F.bool_or("s").alias("in_scoring"))
 
 
-def assemble_features(users: DataFrame, parts: UserFeatureParts) -> DataFrame:
+PROFILE_COLUMNS = ["role", "experience", "first_feature", "used_models"]
+
+
+def assemble_features(users: DataFrame, parts: UserFeatureParts, with_profile: bool = False) -> DataFrame:
     """Left-joins the per-user parts onto ``users`` and zero-fills all 54
-    features as doubles, in the fixed order."""
+    features as doubles, in the fixed order.
+
+    With ``with_profile`` the rows also carry the recommendation profile
+    (role, experience, goal, models used) from the same aggregates, so no
+    source table is read twice."""
     df = (users
           .join(parts.payments, "user_id", "left")
           .join(parts.purchases, "user_id", "left")
           .join(parts.activity, "user_id", "left")
           .join(parts.quizzes, "user_id", "left"))
     filled = [F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)).alias(c) for c in FEATURE_COLUMNS]
-    return df.select(*users.columns, *filled)
+    profile = []
+    if with_profile:
+        profile = [F.coalesce(F.col("role"), F.lit("")).alias("role"),
+                   F.coalesce(F.col("experience"), F.lit("")).alias("experience"),
+                   F.coalesce(F.col("first_feature"), F.lit("")).alias("first_feature"),
+                   F.coalesce(F.col("used_models"), F.array().cast("array<string>")).alias("used_models")]
+    return df.select(*users.columns, *filled, *profile)
 
 
 def feature_table(subscribers: DataFrame, scoring_cohort: DataFrame, generations: DataFrame,

@@ -47,6 +47,12 @@ def quiz_feature_columns() -> list:
     ]
 
 
+def profile_answer_columns() -> list:
+    """Role and experience trimmed and lower-cased, and the raw goal."""
+    return [strip_lower("role").alias("role"), strip_lower("experience").alias("experience"),
+            F.coalesce(F.col("first_feature"), F.lit("")).alias("first_feature")]
+
+
 def quiz_features_from(first_quiz: DataFrame) -> DataFrame:
     return first_quiz.select("user_id", *quiz_feature_columns())
 

@@ -10,16 +10,16 @@ from ..operators import generations as gen
 from ..operators import labels as lab
 from ..operators import quizzes as quiz
 from ..operators import rules
-from ..operators.features import assemble_features, feature_parts, population
+from ..operators.features import assemble_features, feature_parts
 from .tables_jobs import tables
 
 
-def labelled_features(spark: SparkSession, folder: str):
-    """(labels, features of labelled users, max_purchases column, tables)."""
+def labelled_features(spark: SparkSession, folder: str, with_profile: bool = False):
+    """(labels, features of labelled users, max_purchases column, tables, parts)."""
     t = tables(spark, folder)
     labels = lab.churn_labels(t.subscribers)
     parts = feature_parts(t.generations, t.subscriptions, t.purchases, t.payment_attempts, t.signup_quizzes)
-    features = assemble_features(labels.select("user_id"), parts)
+    features = assemble_features(labels.select("user_id"), parts, with_profile)
     stats = lab.training_stats(labels, parts.purchases)
     return labels, features, stats.select("max_purchases").scalar(), t, parts
 
@@ -78,15 +78,10 @@ def reengagement_rows(profiles_and_features: DataFrame, intent_models: DataFrame
 
 
 def reengagement_action_job(spark: SparkSession, folder: str) -> DataFrame:
-    labels, features, _, t, parts = labelled_features(spark, folder)
+    labels, features, _, t, _ = labelled_features(spark, folder, with_profile=True)
     vol = labels.where(F.col("churn_status") == "vol_churn").select("user_id")
-    profiles = quiz.profiles_for(vol, parts.first_quiz, parts.generations.select("user_id", "used_models"))
-    rows = reengagement_rows(profiles.join(features, "user_id"), t.intent_models, t.model_catalog)
+    rows = reengagement_rows(vol.join(features, "user_id"), t.intent_models, t.model_catalog)
     return rows.select("user_id", F.col("recommended_models").alias("models"), "goal_label", "friction",
                        "generic", "action_text")
 
 
-def population_features(spark: SparkSession, folder: str) -> DataFrame:
-    t = tables(spark, folder)
-    parts = feature_parts(t.generations, t.subscriptions, t.purchases, t.payment_attempts, t.signup_quizzes)
-    return assemble_features(population(t.subscribers, t.scoring_cohort), parts)

@@ -11,7 +11,6 @@ retraining, and a written table also cuts the lineage of what follows.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from ..operators import labels as lab
 from ..operators import metrics, sampling, thresholds
 from ..operators.explain_summary import feature_importance
 from ..operators.features import assemble_features, feature_parts, population
-from ..session import work_dir
+from ..session import folder_key, work_dir
 from . import models
 from .explain import explain
 from .tables_jobs import tables
@@ -36,7 +35,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def run_dir(spark: SparkSession, folder: str, n_trials: int = 100, seed: int = config.SEED) -> str:
-    key = hashlib.sha1(f"{os.path.abspath(folder)}|{n_trials}|{seed}".encode()).hexdigest()[:16]
+    key = hashlib.sha1(f"{folder_key(folder)}|{n_trials}|{seed}".encode()).hexdigest()[:16]
     return work_dir(spark, "runs", key)
 
 
@@ -52,7 +51,7 @@ def feature_table_of(spark: SparkSession, folder: str, run: str) -> DataFrame:
     def build():
         t = tables(spark, folder)
         parts = feature_parts(t.generations, t.subscriptions, t.purchases, t.payment_attempts, t.signup_quizzes)
-        return assemble_features(population(t.subscribers, t.scoring_cohort), parts)
+        return assemble_features(population(t.subscribers, t.scoring_cohort), parts, with_profile=True)
     return written(spark, f"{run}/features", build)
 
 
@@ -188,7 +187,9 @@ class Run:
         t = tables(self.spark, self.folder)
         cohort = lab.scoring_population(t.scoring_cohort).select("user_id")
         return cohort.join(self.features(), "user_id", "left").select(
-            "user_id", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in FEATURES])
+            "user_id", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in FEATURES],
+            *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "experience", "first_feature")],
+            F.coalesce(F.col("used_models"), F.array().cast("array<string>")).alias("used_models"))
 
     def scored_cohort(self) -> tuple[DataFrame, dict]:
         """Cohort users with churn_prob, invol_prob (at or above the cut only)

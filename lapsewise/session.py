@@ -56,6 +56,25 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder below the checkpoint folder for persisted models and tables."""
     base = checkpoint_dir(spark)
     path = "/".join([base, "lapsewise", *[p.strip("/") for p in parts if p]])
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    local = local_path(path)
+    if local is not None:
+        os.makedirs(local, exist_ok=True)
     return path
+
+
+def local_path(path: str) -> str | None:
+    """The local file-system path of ``path``, or None for other stores.
+
+    Spark reports local folders as ``file:/...`` or ``file:///...``."""
+    if path.startswith("file:"):
+        rest = path[len("file:"):]
+        return "/" + rest.lstrip("/")
+    if ":" in path.split("/", 1)[0]:
+        return None
+    return path
+
+
+def folder_key(folder: str) -> str:
+    """A stable name for an input folder: absolute when local, as given otherwise."""
+    local = local_path(folder)
+    return os.path.abspath(local) if local is not None else folder

@@ -18,7 +18,6 @@ row counts regardless of its event time.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.columns import resolution_rank, safe_ratio, zero_if_missing
 from ..functions.grouping import first_per_key
 from ..operators import payments as pay
-from ..session import work_dir
+from ..session import folder_key, work_dir
 from ..sources.tables import read_table
 
 USAGE_STREAM_COLUMNS = [
@@ -138,7 +137,7 @@ def run_payment_features_stream(spark: SparkSession, folder: str, purchases: Dat
 
 
 def _stream_dirs(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
-    key = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
+    key = hashlib.sha1(folder_key(folder).encode()).hexdigest()[:16]
     base = work_dir(spark, "streams", key, name)
     return f"{base}/checkpoint", f"{base}/table"
 
