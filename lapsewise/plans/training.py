@@ -34,8 +34,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+# Part of every run folder's name; raised whenever the persisted tables change
+# shape, so a run written by an older layout is never read back.
+RUN_LAYOUT = 2
+
+
 def run_dir(spark: SparkSession, folder: str, n_trials: int = 100, seed: int = config.SEED) -> str:
-    key = hashlib.sha1(f"{folder_key(folder)}|{n_trials}|{seed}".encode()).hexdigest()[:16]
+    key = hashlib.sha1(f"{folder_key(folder)}|{n_trials}|{seed}|{RUN_LAYOUT}".encode()).hexdigest()[:16]
     return work_dir(spark, "runs", key)
 
 

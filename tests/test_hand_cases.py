@@ -236,3 +236,23 @@ def test_recovery_without_payment_attempts(spark):
     r = df.select(rules.recovery_actions().alias("a"), rules.recovery_text(F.lit(10)).alias("t")).first()
     assert r["a"] == ["smart_retry", "alternative_methods", "loyalty_discount"]
     assert r["t"].endswith("10% loyalty discount.")
+
+
+def test_discount_budget_groups_involuntary_offers(spark):
+    from lapsewise.operators.report import discount_budget
+    report = spark.createDataFrame(
+        [(1, "invol_churn", 20), (2, "invol_churn", 30), (3, "vol_churn", None), (4, "invol_churn", 10),
+         (5, "not_churn", None), (6, "invol_churn", 40)],
+        "user_id long, churn_type string, discount_pct int")
+    # user 6 has no feature row; user 4 has null tiers and spend
+    features = spark.createDataFrame(
+        [(1, 2.0, 1.0, 50.0), (2, 2.0, 1.0, 10.0), (3, 2.0, 1.0, 99.0), (4, None, None, None), (5, 1.0, 1.0, 5.0)],
+        "user_id long, plan_tier double, user_country_tier double, avg_spend_txn double")
+    got = {(r["plan_tier"], r["user_country_tier"]): r.asDict() for r in discount_budget(report, features).collect()}
+    assert set(got) == {(2, 1), (0, 0)}
+    a = got[(2, 1)]
+    assert (a["offered_users"], a["mean_discount_pct"], a["min_discount_pct"], a["max_discount_pct"]) == (2, 25.0, 20, 30)
+    assert math.isclose(a["discount_on_avg_spend_usd"], 0.2 * 50 + 0.3 * 10)
+    b = got[(0, 0)]
+    assert (b["offered_users"], b["mean_discount_pct"], b["min_discount_pct"], b["max_discount_pct"]) == (2, 25.0, 10, 40)
+    assert b["discount_on_avg_spend_usd"] == 0.0
