@@ -19,6 +19,7 @@ from .. import config
 from ..operators import labels as lab
 from ..operators import metrics, sampling, thresholds
 from ..operators.explain_summary import feature_importance
+from ..operators.reasons import reason_coverage, top_reasons
 from ..operators.features import assemble_features, feature_parts, population
 from ..session import folder_key, work_dir
 from . import models
@@ -253,6 +254,14 @@ def explain_churn_job(spark: SparkSession, folder: str) -> DataFrame:
     return Run(spark, folder).explain_cohort()
 
 
+def reason_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per churn type, how often each feature is an at-risk cohort user's
+    first, second or third reason under the trained model."""
+    run = Run(spark, folder)
+    scored, _ = run.scored_cohort()
+    return reason_coverage(scored, top_reasons(run.explain_cohort()))
+
+
 def model_feature_importance_job(spark: SparkSession, folder: str) -> DataFrame:
     """Features ranked by mean absolute attribution of the stage-1 model
     over its holdout users: the data behind a summary plot."""

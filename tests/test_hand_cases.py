@@ -256,3 +256,19 @@ def test_discount_budget_groups_involuntary_offers(spark):
     b = got[(0, 0)]
     assert (b["offered_users"], b["mean_discount_pct"], b["min_discount_pct"], b["max_discount_pct"]) == (2, 25.0, 10, 40)
     assert b["discount_on_avg_spend_usd"] == 0.0
+
+
+def test_reason_coverage_counts_users_without_reasons(spark):
+    from lapsewise.operators.reasons import reason_coverage
+    scored = spark.createDataFrame(
+        [(1, "vol_churn"), (2, "vol_churn"), (3, "vol_churn"), (4, "invol_churn"), (5, "not_churned")],
+        "user_id long, churn_type string")
+    # user 3 has no reasons row; user 2 has a single reason
+    reasons = spark.createDataFrame(
+        [(1, "nsfw_rate", "fail_count", None), (2, "nsfw_rate", None, None), (4, "fail_count", "nsfw_rate", None),
+         (5, "nsfw_rate", "fail_count", "plan_tier")],
+        "user_id long, reason_1 string, reason_2 string, reason_3 string")
+    got = {(r["churn_type"], r["feature"], r["slot"]): (r["users"], r["share"])
+           for r in reason_coverage(scored, reasons).collect()}
+    assert got == {("vol_churn", "nsfw_rate", 1): (2, 2 / 3), ("vol_churn", "fail_count", 2): (1, 1 / 3),
+                   ("invol_churn", "fail_count", 1): (1, 1.0), ("invol_churn", "nsfw_rate", 2): (1, 1.0)}

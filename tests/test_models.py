@@ -85,3 +85,19 @@ def test_whole_job_names_missing_tables(spark):
     with pytest.raises(MissingInputsError) as err:
         churn_retention_run(spark, empty, empty + "/out", n_trials=2)
     assert "generations" in str(err.value) and "subscribers" in str(err.value)
+
+
+def test_reason_coverage_of_the_model_run(run):
+    from lapsewise.operators.reasons import reason_coverage, top_reasons
+    scored, _ = run.scored_cohort()
+    rows = reason_coverage(scored, top_reasons(run.explain_cohort())).collect()
+    at_risk = {r["churn_type"]: r["n"] for r in scored.where("churn_type != 'not_churned'")
+               .groupBy("churn_type").agg(F.count("*").alias("n")).collect()}
+    per_slot = {}
+    for r in rows:
+        assert r["feature"] in config.REASON_FEATURES and 1 <= r["slot"] <= 3
+        assert abs(r["share"] - r["users"] / at_risk[r["churn_type"]]) < 1e-12
+        per_slot[(r["churn_type"], r["slot"])] = per_slot.get((r["churn_type"], r["slot"]), 0) + r["users"]
+    for (kind, slot), users in per_slot.items():
+        assert users <= at_risk[kind]
+        assert slot == 1 or users <= per_slot[(kind, slot - 1)]
