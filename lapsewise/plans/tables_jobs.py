@@ -11,6 +11,7 @@ from ..operators import payments as pay
 from ..operators import purchases as pur
 from ..operators import quizzes as quiz
 from ..operators import subscriptions as sub
+from ..operators.drift import feature_drift
 from ..operators.features import feature_table, population
 from ..session import use_utc
 from ..sources.tables import Tables
@@ -127,6 +128,11 @@ def feature_table_job(spark: SparkSession, folder: str) -> DataFrame:
                          t.payment_attempts, t.signup_quizzes)
 
 
+def feature_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature of the scoring cohort has moved from the labelled users."""
+    return feature_drift(feature_table_job(spark, folder))
+
+
 def churn_rate_by_segment_job(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     labels = lab.churn_labels(t.subscribers)

@@ -46,11 +46,13 @@ def test_matches_oracle(spark, data_root, job, sql, scale):
 
 
 from lapsewise.operators import features as feat
+from lapsewise.operators.drift import feature_drift_sql
 
 MORE = [
     (jobs.feature_table_job, feat.FEATURE_TABLE_SQL),
     (jobs.churn_rate_by_segment_job, lab.CHURN_RATE_BY_SEGMENT_SQL),
     (jobs.user_profiles_job, quiz.USER_PROFILES_SQL),
+    (jobs.feature_drift_job, feature_drift_sql(feat.FEATURE_TABLE_SQL)),
 ]
 
 

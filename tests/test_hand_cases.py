@@ -272,3 +272,27 @@ def test_reason_coverage_counts_users_without_reasons(spark):
            for r in reason_coverage(scored, reasons).collect()}
     assert got == {("vol_churn", "nsfw_rate", 1): (2, 2 / 3), ("vol_churn", "fail_count", 2): (1, 1 / 3),
                    ("invol_churn", "fail_count", 1): (1, 1.0), ("invol_churn", "nsfw_rate", 2): (1, 1.0)}
+
+
+def test_feature_drift_cases(spark):
+    from lapsewise.operators.drift import feature_drift
+    # a: shifts by a known amount; c: equal in both; user 4 is in both groups;
+    # the cohort has one row of d, so its deviation is undefined
+    rows = [(1, True, False, 0.0, 5.0, 1.0), (2, True, False, 2.0, 5.0, 3.0),
+            (3, False, True, 2.0, 5.0, None), (4, True, True, 4.0, 5.0, 2.0)]
+    df = spark.createDataFrame(rows, "user_id long, in_training boolean, in_scoring boolean, "
+                                     "a double, c double, d double")
+    got = {r["feature"]: r for r in feature_drift(df, names=["a", "c", "d"]).collect()}
+    a = got["a"]
+    assert (a["labelled_mean"], a["cohort_mean"]) == (2.0, 3.0)
+    assert math.isclose(a["std_mean_difference"], 1.0 / math.sqrt((4.0 + 2.0) / 2)) and a["drifted"]
+    assert got["c"]["std_mean_difference"] is None and got["c"]["drifted"] is False
+    d = got["d"]
+    assert d["cohort_mean"] == 2.0 and d["cohort_std"] is None and d["std_mean_difference"] is None
+    assert d["drifted"] is False
+    assert [got[n]["position"] for n in "acd"] == [1, 2, 3]
+    # each group constant, at different values
+    apart = spark.createDataFrame([(1, True, False, 1.0), (2, True, False, 1.0), (3, False, True, 2.0),
+                                   (4, False, True, 2.0)], "user_id long, in_training boolean, in_scoring boolean, b double")
+    b = feature_drift(apart, names=["b"]).first()
+    assert b["std_mean_difference"] is None and b["drifted"] is True
