@@ -1,10 +1,11 @@
 """Input drift between the labelled users a model learns from and the cohort
 it scores.
 
-For each feature the labelled and cohort means and standard deviations come
-out of one global aggregation over the feature table (combined on the map
-side, so the shuffle carries one partial row per task); only the 54-row
-result is reshaped.  A user in both groups counts in both.
+Each user row is tagged with its groups (labelled, cohort, or both, so a
+user in both groups counts in both), and one aggregation grouped by that tag
+computes every feature's mean and deviation.  It combines on the map side, so
+the shuffle carries at most two partial rows per task; only the two result
+rows are reshaped into one row per feature.
 """
 
 from __future__ import annotations
@@ -30,19 +31,22 @@ def feature_drift(features: DataFrame, names=config.FEATURES, threshold: float =
     ``drifted`` is true when the difference exceeds ``threshold`` in absolute
     value, or when both groups are constant at different values.
     """
-    groups = {"labelled": F.col("in_training"), "cohort": F.col("in_scoring")}
-    stats = []
-    for j, name in enumerate(names):
-        parts = []
-        for g, member in groups.items():
-            v = F.when(member, F.col(name))
-            parts += [F.avg(v).alias(f"{g}_mean"), F.stddev_samp(v).alias(f"{g}_std")]
-        stats.append(F.struct(*parts).alias(f"f{j}"))
-    wide = features.agg(*stats)
-    rows = wide.select(F.inline(F.array(*[
-        F.struct(F.lit(name).alias("feature"), F.lit(j + 1).alias("position"),
-                 *[F.col(f"f{j}")[c].alias(c) for c in ("labelled_mean", "cohort_mean", "labelled_std", "cohort_std")])
-        for j, name in enumerate(names)])))
+    group = F.inline(F.array(F.struct(F.lit("labelled").alias("g"), F.col("in_training").alias("member")),
+                             F.struct(F.lit("cohort").alias("g"), F.col("in_scoring").alias("member"))))
+    per_group = (features.select(group, *names).where("member")
+                 .groupBy("g")
+                 .agg(*[F.struct(F.avg(n).alias("mean"), F.stddev_samp(n).alias("std")).alias(f"f{j}")
+                        for j, n in enumerate(names)]))
+    long = per_group.select("g", F.inline(F.array(*[
+        F.struct(F.lit(n).alias("feature"), F.lit(j + 1).alias("position"),
+                 F.col(f"f{j}")["mean"].alias("mean"), F.col(f"f{j}")["std"].alias("std"))
+        for j, n in enumerate(names)])))
+
+    def of(g: str, c: str):
+        return F.max(F.when(F.col("g") == g, F.col(c))).alias(f"{g}_{c}")
+
+    rows = long.groupBy("feature", "position").agg(of("labelled", "mean"), of("cohort", "mean"),
+                                                    of("labelled", "std"), of("cohort", "std"))
     pooled = F.sqrt((F.col("labelled_std") ** 2 + F.col("cohort_std") ** 2) / 2)
     diff = F.col("cohort_mean") - F.col("labelled_mean")
     smd = F.when(pooled > 0, diff / pooled)
