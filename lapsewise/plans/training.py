@@ -112,12 +112,31 @@ class Run:
         return feature_table_of(self.spark, self.folder, self.path)
 
     def trials(self) -> DataFrame:
+        """The search's trials table.  Each scored trial is also written on
+        its own as it finishes, so a search cut short (for example by a lost
+        driver) resumes with the trials still missing."""
+        spark = self.spark
+        progress = f"{self.path}/trial_results"
+
+        def trial_path(i: int) -> str:
+            return f"{progress}/trial_{i}"
+
+        def keep(result: dict) -> None:
+            models.trials_frame(spark, [{**result, "is_best": False}]).coalesce(1).write.mode("overwrite").parquet(
+                trial_path(result["trial"]))
+
         def build():
-            data = StageData(self.spark, self.folder, self.path, 1)
+            done = [trial_path(i) for i in range(1, self.n_trials + 1) if path_exists(spark, f"{trial_path(i)}/_SUCCESS")]
+            finished = {}
+            if done:
+                finished = {r["trial"]: {k: v for k, v in r.asDict().items() if k != "is_best"}
+                            for r in spark.read.parquet(*done).collect()}
+            data = StageData(spark, self.folder, self.path, 1)
             draws = models.search_space_draws(self.n_trials, self.seed)
-            results = models.run_search(data.train, data.holdout, draws, self.seed, self.parallelism)
-            return models.trials_frame(self.spark, results)
-        return written(self.spark, f"{self.path}/trials", build)
+            results = models.run_search(data.train, data.holdout, draws, self.seed, self.parallelism,
+                                        finished=finished, on_result=keep)
+            return models.trials_frame(spark, results)
+        return written(spark, f"{self.path}/trials", build)
 
     def churn_model(self):
         """(model, info, holdout scores, path) of stage 1, trained once."""

@@ -101,3 +101,15 @@ def test_reason_coverage_of_the_model_run(run):
     for (kind, slot), users in per_slot.items():
         assert users <= at_risk[kind]
         assert slot == 1 or users <= per_slot[(kind, slot - 1)]
+
+
+def test_search_progress_is_kept_and_resumed(run):
+    trials = {r["trial"]: r.asDict() for r in run.trials().collect()}
+    kept = run.spark.read.parquet(f"{run.path}/trial_results/trial_*").collect()
+    assert sorted(r["trial"] for r in kept) == sorted(trials)
+    finished = {r["trial"]: {k: v for k, v in r.asDict().items() if k != "is_best"} for r in kept}
+    draws = models.search_space_draws(len(trials), run.seed)
+    # every trial is finished, so nothing is fitted on the (unusable) empty frames
+    empty = run.spark.range(0)
+    again = models.run_search(empty, empty, draws, run.seed, finished=finished)
+    assert {r["trial"]: r for r in again} == trials
