@@ -7,7 +7,7 @@ distinct scores rather than with a global sort of all rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .ranking import cumulative_sums
@@ -92,6 +92,41 @@ def average_precision(scored: DataFrame) -> DataFrame:
     return agg.select(F.col("stage").cast("int").alias("stage"), ap.alias("average_precision"))
 
 
+GAINS_COLUMNS = ["stage", "bucket", "users", "positives", "positive_rate", "captured", "lift"]
+
+
+def gains_table(scored: DataFrame, buckets: int = 10) -> DataFrame:
+    """Cumulative gains by score bucket, highest scores first.
+
+    A user's bucket is ``floor(buckets * above / total) + 1``, ``above``
+    being the number of users with a strictly higher score, so tied scores
+    share a bucket and a large tie can leave later buckets empty.  Per bucket:
+    users, positives, their rate, ``captured`` (share of all positives in
+    this and higher buckets) and ``lift`` (rate over the overall rate); the
+    last two are null when a stage has no positives.
+
+    The per-score running sums are distributed; only the per-stage totals
+    (one row per stage) are broadcast, and the cumulative share is a window
+    over the bucket table (at most ``buckets`` rows per stage).
+    ``scored``: stage, label, score.
+    """
+    c = score_counts(scored)
+    totals = c.groupBy("stage").agg(F.sum("pos").alias("_p"), (F.sum("pos") + F.sum("neg")).alias("_all"))
+    j = c.join(F.broadcast(totals), "stage")
+    above = F.col("_all") - F.col("cum_pos") - F.col("cum_neg")
+    bucket = (F.floor(F.lit(buckets) * above / F.col("_all")) + 1).cast("int")
+    per = j.groupBy("stage", bucket.alias("bucket")).agg(
+        (F.sum("pos") + F.sum("neg")).alias("users"), F.sum("pos").alias("positives"),
+        F.max("_p").alias("_p"), F.max("_all").alias("_all"))
+    higher = Window.partitionBy("stage").orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rate = F.col("positives") / F.col("users")
+    has_pos = F.col("_p") > 0
+    return per.select(
+        F.col("stage").cast("int").alias("stage"), "bucket", "users", "positives", rate.alias("positive_rate"),
+        F.when(has_pos, F.sum("positives").over(higher) / F.col("_p")).alias("captured"),
+        F.when(has_pos, rate / (F.col("_p") / F.col("_all"))).alias("lift"))
+
+
 def weighted_f1(scored: DataFrame) -> float:
     """Support-weighted F1 of one scored table (``label, prediction``)."""
     report = classification_report(scored.withColumn("stage", F.lit(1)))

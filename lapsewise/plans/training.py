@@ -273,6 +273,13 @@ def explain_churn_job(spark: SparkSession, folder: str) -> DataFrame:
     return Run(spark, folder).explain_cohort()
 
 
+def gains_table_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative gains of the stage-1 model by holdout score decile: how
+    many churners a campaign reaches by contacting the highest-scored users first."""
+    _, _, holdout, _ = Run(spark, folder).churn_model()
+    return metrics.gains_table(holdout.select(F.lit(1).alias("stage"), "label", F.col("churn_prob").alias("score")))
+
+
 def reason_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per churn type, how often each feature is an at-risk cohort user's
     first, second or third reason under the trained model."""

@@ -296,3 +296,18 @@ def test_feature_drift_cases(spark):
                                    (4, False, True, 2.0)], "user_id long, in_training boolean, in_scoring boolean, b double")
     b = feature_drift(apart, names=["b"]).first()
     assert b["std_mean_difference"] is None and b["drifted"] is True
+
+
+def test_gains_table_ties_share_a_bucket(spark):
+    # stage 1: ten users, the top two tied; stage 2: no positives at all
+    rows = [(1, 1, 0.9), (1, 1, 0.9), (1, 0, 0.8), (1, 1, 0.7), (1, 0, 0.6), (1, 0, 0.5), (1, 0, 0.4),
+            (1, 0, 0.3), (1, 0, 0.2), (1, 0, 0.1), (2, 0, 0.5), (2, 0, 0.4)]
+    df = spark.createDataFrame(rows, "stage int, label int, score double")
+    got = {(r["stage"], r["bucket"]): r for r in metrics.gains_table(df, buckets=5).collect()}
+    assert sorted(got) == [(1, 1), (1, 2), (1, 3), (1, 4), (1, 5), (2, 1), (2, 3)]
+    top = got[(1, 1)]
+    assert (top["users"], top["positives"], top["positive_rate"]) == (2, 2, 1.0)
+    assert math.isclose(top["captured"], 2 / 3) and math.isclose(top["lift"], 1.0 / 0.3)
+    second = got[(1, 2)]
+    assert (second["users"], second["positives"]) == (2, 1) and math.isclose(second["captured"], 1.0)
+    assert got[(2, 1)]["captured"] is None and got[(2, 1)]["lift"] is None
