@@ -67,22 +67,40 @@ def _sketch_batch(shingle: int):
         full = [i for i, s in enumerate(sets) if len(s)]
         keys: list = [None] * len(sets)
         bands: list = [None] * len(sets)
+        sketch: list = [None] * len(sets)
         if full:
             minima = sketches([sets[i] for i in full], BANDS * ROWS_PER_BAND)
-            for i, row in zip(full, minima):
+            band = np.zeros((len(full), BANDS), np.uint64)
+            for k in range(ROWS_PER_BAND):
+                band = mix(band + minima[:, k::ROWS_PER_BAND], seed=k)
+            band = band.astype(np.int64)
+            short = minima.astype(np.uint8)
+            for at, i in enumerate(full):
                 keys[i] = hashlib.blake2b(sets[i].tobytes(), digest_size=16).digest()
-                parts = row.reshape(BANDS, ROWS_PER_BAND)
-                bands[i] = [ngrams(part, ROWS_PER_BAND, seed=k)[0].astype(np.int64) for k, part in enumerate(parts)]
+                bands[i], sketch[i] = band[at], short[at].tobytes()
         return pa.record_batch([
             batch.column("doc_id"),
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array(keys, pa.binary()),
             pa.array(bands, pa.list_(pa.int64())),
-        ], names=["doc_id", "n_shingles", "set_id", "bands"])
+            pa.array(sketch, pa.binary()),
+        ], names=["doc_id", "n_shingles", "set_id", "bands", "sketch"])
 
     return each_slice(work)
 
 
+def _alike(batches):
+    """Drop pairs whose sketches agree in less than 55 % of the bins.
+
+    The share of equal bins is concentrated around the similarity: with 128 bins
+    a pair of similarity 0.8 fails this with a chance of about 1e-9."""
+    for batch in batches:
+        if batch.num_rows:
+            a, b = (text_bytes(batch.column(x).cast(pa.large_binary()).view(pa.large_string()))[0] for x in ("sketch_a", "sketch_b"))
+            same = (a == b).reshape(batch.num_rows, -1).mean(axis=1) >= 0.55
+            yield batch.filter(pa.array(same)).select(["a", "b"])
+
+
 def _similar_batch(shingle: int, percent: int):
     """Keep the pairs whose full sets have the wanted Jaccard similarity."""
 
@@ -114,16 +132,16 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
     texts share a component; other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    schema = "doc_id long, n_shingles long, set_id binary, bands array<long>"
+    schema = "doc_id long, n_shingles long, set_id binary, bands array<long>, sketch binary"
     rows = saved(texts.mapInArrow(_sketch_batch(shingle), schema))
     # Documents with equal sets are one node, named by the smallest id.
     named = rows.where("set_id is not null and doc_id is not null")
-    nodes = saved(named.groupBy("set_id").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
+    nodes = saved(named.groupBy("set_id").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")))
     members = nodes.select("node", F.posexplode("bands").alias("band", "key"))
     members = members.select(F.xxhash64("band", "key").alias("bucket"), "node").distinct()
-    component = _linked_components(_crowded(members), texts, shingle, percent)
+    component = _linked_components(_crowded(members), nodes.select("node", "sketch"), texts, shingle, percent)
     nodes = saved(nodes.select("set_id", "node").join(component, "node", "left"))
-    found = rows.drop("bands").join(nodes, "set_id", "left")
+    found = rows.drop("bands", "sketch").join(nodes, "set_id", "left")
     found = found.withColumn("component_id", F.coalesce("component", "node", "doc_id"))
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
@@ -134,7 +152,7 @@ def _crowded(members: DataFrame) -> DataFrame:
     return saved(members.join(crowded.select("bucket"), "bucket"))
 
 
-def _linked_components(members: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _linked_components(members: DataFrame, sketch: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Components of the links between ``node``s that share a ``bucket``.
 
     Turn by turn, each bucket picks another leader, which is compared with the
@@ -153,7 +171,9 @@ def _linked_components(members: DataFrame, texts: DataFrame, shingle: int, perce
             apart = F.col("component") != F.col("component_b")
         pairs = now.join(other, "bucket").where(apart)
         pairs = pairs.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
-        pairs = saved(pairs.join(tested, ["a", "b"], "left_anti"))
+        pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        pairs = pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
+        pairs = saved(pairs.mapInArrow(_alike, "a long, b long"))
         if pairs.isEmpty():
             continue
         tested = tested.union(pairs)
