@@ -172,10 +172,6 @@ def encoded_job(spark: SparkSession, folder: str, vocabulary: str | None = None)
     """Token counts of ``documents``, and digests of their ids and decoded texts.
 
     ``vocabulary`` defaults to ``word_bpe_49k.json`` in the folder TOKENIZER_DIR."""
-    return token_digests(encoded(read(spark, folder, "documents"), vocabulary or default_vocabulary()))
-
-
-def token_digests(found: DataFrame) -> DataFrame:
-    return found.select(
+    return encoded(read(spark, folder, "documents"), vocabulary or default_vocabulary()).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
