@@ -18,7 +18,7 @@ from lapsewise.llm.batches import NOT_ALPHANUMERIC, byte_codes, each_slice, find
 from lapsewise.llm.labelled import held_out, training_sample
 from lapsewise.llm.tables import read
 
-PER_CLASS = 3000  # labelled documents of each class that the model is fitted on
+PER_CLASS = 2000  # labelled documents of each class that the model is fitted on
 MOST_CHARS = 50_000  # longer texts aren't used for fitting; all are scored whole
 BUCKET_BITS = 18  # words are hashed to 2^18 weights
 STEMS = (4, 6)  # bytes at the beginning of a word that are features too
@@ -77,9 +77,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     of_document = np.searchsorted(sizes.offsets.to_numpy(), np.arange(len(sizes.values)), side="right") - 1
     used, word = np.unique(words.values.to_numpy(), return_inverse=True)
     document = np.searchsorted(words.offsets.to_numpy(), np.arange(len(word)), side="right") - 1
-    pairs = np.unique(np.stack([word, document]), axis=1)
-    seen_in = np.bincount(pairs[0], minlength=len(used))
-    toxic_in = np.bincount(pairs[0], label[pairs[1]], minlength=len(used))
+    seen, reader = np.divmod(np.unique(word * len(label) + document), len(label))
+    seen_in = np.bincount(seen, minlength=len(used))
+    toxic_in = np.bincount(seen, label[reader], minlength=len(used))
     share, toxic = seen_in / len(label), label.sum()
     surplus = (toxic_in - toxic * share) / np.sqrt(toxic * share * (1 - label.mean()) + 1e-9)
     telling = (surplus > SURPLUS) & (toxic_in >= np.maximum(LEAST_DOCUMENTS, LEAST_SHARE * toxic))
