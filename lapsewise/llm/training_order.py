@@ -54,7 +54,9 @@ def record_bytes(length: int, width: int) -> int:
 def write_training_order(documents: DataFrame, folder: str, key: str, length: int, width: int, shard_records: int) -> int:
     """Write the sequences of ``documents`` (``doc_id``, ``ids``) below ``folder``; returns their number.
 
-    ``ids`` is binary with ``width`` bytes per token id, cut into sequences of
+    ``documents`` must come straight from files or a checkpoint: its partitions
+    are read twice, first to number the sequences, and the job stops if they
+    differ the second time.  ``ids`` is binary with ``width`` bytes per token id, cut into sequences of
     ``length`` ids.  Null and empty ids have no sequence; a null ``doc_id`` is
     written as -1; repeated rows are written each time.  Other columns are
     ignored.  The folder gets one file per shard, in ``shard=N``."""
@@ -82,7 +84,7 @@ def write_training_order(documents: DataFrame, folder: str, key: str, length: in
                     pa.array(slots), pa.array([h.tobytes() + b.ljust(size, b"\0") for h, b in zip(heads, blocks)], pa.binary()),
                 ], names=["slot", "record"])
         if done != held.get(part, 0):  # another split of the input would give two sequences one slot
-            raise RuntimeError("the input was partitioned anew while its sequences were numbered; run the job again")
+            raise RuntimeError("the input was partitioned anew while its sequences were numbered; save it first, or run the job again")
 
     if count:
         records = given.mapInArrow(cut, "slot long, record binary")
