@@ -30,7 +30,7 @@ def test_permutation_is_one_to_one_and_depends_on_the_key():
 
 
 def test_shards_hold_every_sequence_once_and_resume(spark, tmp_path):
-    texts = {i: (t or "").encode() for i, t in odd_texts().items()} | {20: b"\n\r\0" * 50}
+    texts = {i: (t or "").encode("utf-16-le") for i, t in odd_texts().items()} | {20: b"\n\r\0\n" * 50}
     table = spark.createDataFrame([(i, bytearray(t), 1) for i, t in texts.items()], "doc_id long, ids binary, slot int")
     table = saved(table.repartition(3))
     sizes = {"length": 50, "width": 2, "shard_records": 64}
