@@ -3,7 +3,7 @@ country failure risk and per-user payment behaviour."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import country_tier, flag, null_if_nan, safe_ratio, text_true
@@ -88,27 +88,21 @@ def country_risk(payment_attempts: DataFrame) -> DataFrame:
     return rates.withColumn("high_risk", F.col("fail_rate") > mean_rate)
 
 
-def high_risk_countries(payment_attempts: DataFrame) -> DataFrame:
-    risk = country_risk(payment_attempts)
-    return risk.where("high_risk").select("billing_address_country", F.lit(1).alias("_high_risk"))
+def billed_in_high_risk(countries: str, payment_attempts: DataFrame) -> Column:
+    """1 if the array column ``countries`` names a high-risk country, else 0.
 
-
-def with_high_risk_flag(linked: DataFrame, payment_attempts: DataFrame) -> DataFrame:
-    """Adds ``high_risk_country`` (0/1) to attempts by their billing country.
-
-    The country table has one row per distinct country; adaptive execution
-    broadcasts it when its measured size is small and shuffles otherwise.
-    """
-    joined = linked.join(high_risk_countries(payment_attempts), "billing_address_country", "left")
-    return joined.withColumn("high_risk_country", F.coalesce(F.col("_high_risk"), F.lit(0))).drop("_high_risk")
+    The high-risk codes are one row, so no attempt is joined (or shuffled) by
+    its country."""
+    codes = country_risk(payment_attempts).where("high_risk").agg(F.collect_set("billing_address_country")).scalar()
+    return F.arrays_overlap(countries, codes).cast("int")
 
 
 def high_risk_users(payment_attempts: DataFrame, purchases: DataFrame) -> DataFrame:
     """1 for users with any attempt billed in a high-risk country."""
     linked = link_attempts(payment_attempts, purchases).where(F.col("resolved_user_id").isNotNull())
-    flagged = with_high_risk_flag(linked.select("resolved_user_id", "billing_address_country"), payment_attempts)
-    return flagged.groupBy(F.col("resolved_user_id").alias("user_id")).agg(
-        F.max("high_risk_country").alias("high_risk_country"))
+    billed = linked.groupBy(F.col("resolved_user_id").alias("user_id")).agg(
+        F.collect_set("billing_address_country").alias("_countries"))
+    return billed.select("user_id", billed_in_high_risk("_countries", payment_attempts).alias("high_risk_country"))
 
 
 PAYMENT_FEATURE_COLUMNS = [
@@ -139,7 +133,7 @@ def payment_aggregates(with_high_risk: bool = False) -> list:
         F.max("mismatch").alias("card_country_mismatch"),
     ]
     if with_high_risk:
-        aggs.append(F.max("high_risk_country").alias("high_risk_country"))
+        aggs.append(F.collect_set("billing_address_country").alias("_countries"))
     return aggs
 
 
@@ -163,10 +157,9 @@ def payment_features(payment_attempts: DataFrame, purchases: DataFrame,
     same aggregation, saving a second shuffle of the attempts.
     """
     rows = flagged_links(payment_attempts, purchases)
-    if with_high_risk:
-        rows = with_high_risk_flag(rows, payment_attempts)
     agg = rows.groupBy(F.col("resolved_user_id").alias("user_id")).agg(*payment_aggregates(with_high_risk))
-    return finish_payment_features(agg, ["high_risk_country"] if with_high_risk else [])
+    extra = [billed_in_high_risk("_countries", payment_attempts).alias("high_risk_country")] if with_high_risk else []
+    return finish_payment_features(agg, extra)
 
 
 def country_tiers(payment_attempts: DataFrame, subscriptions: DataFrame) -> DataFrame:

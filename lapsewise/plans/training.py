@@ -11,6 +11,7 @@ retraining, and a written table also cuts the lineage of what follows.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from ..operators.explain_summary import feature_importance
 from ..operators.reasons import reason_coverage, top_reasons
 from ..operators.features import assemble_features, feature_parts, population
 from ..session import folder_key, work_dir
+from ..sources.tables import TABLE_COLUMNS, table_path
 from . import models
 from .explain import explain
 from .tables_jobs import tables
@@ -37,18 +39,47 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 # Part of every run folder's name; raised whenever the persisted tables change
 # shape, so a run written by an older layout is never read back.
-RUN_LAYOUT = 2
+RUN_LAYOUT = 3
+
+
+def input_state(spark: SparkSession, folder: str) -> list[str]:
+    """Name, size and modification time of every file of the input tables."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for table in TABLE_COLUMNS:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(folder, table))
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            files = fs.listFiles(path, True)
+            while files.hasNext():
+                f = files.next()
+                found.append(f"{table}/{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}")
+    return sorted(found)
 
 
 def run_dir(spark: SparkSession, folder: str, n_trials: int = 100, seed: int = config.SEED) -> str:
-    key = hashlib.sha1(f"{folder_key(folder)}|{n_trials}|{seed}|{RUN_LAYOUT}".encode()).hexdigest()[:16]
-    return work_dir(spark, "runs", key)
+    """The run folder of these inputs: changed files start a new run."""
+    parts = [folder_key(folder), str(n_trials), str(seed), str(RUN_LAYOUT), *input_state(spark, folder)]
+    return work_dir(spark, "runs", hashlib.sha1("|".join(parts).encode()).hexdigest()[:16])
+
+
+def publish(spark: SparkSession, path: str, build) -> None:
+    """Let ``build(aside)`` write a new folder, then rename it to ``path``.
+
+    Sessions that share a run never see half a folder.  The first to finish
+    wins; the others drop what they wrote."""
+    aside = f"{path}-{uuid.uuid4().hex}"
+    build(aside)
+    source, target = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (aside, path))
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target) or not fs.rename(source, target):
+        fs.delete(source, True)
 
 
 def written(spark: SparkSession, path: str, build) -> DataFrame:
     """Reads the table at ``path``, writing it from ``build()`` first if absent."""
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        build().write.mode("overwrite").parquet(path)
+        publish(spark, path, lambda aside: build().write.parquet(aside))
     return spark.read.parquet(path)
 
 
@@ -97,6 +128,11 @@ class StageData:
         if self.train.select("label").distinct().count() < 2:
             raise ValueError(f"stage {stage} training part has a single class; the model cannot be trained")
 
+    def release(self) -> None:
+        """Drop the cached rows."""
+        self.train.unpersist()
+        self.holdout.unpersist()
+
 
 class Run:
     """One training run over an export folder: search size, seed and the
@@ -113,29 +149,30 @@ class Run:
 
     def trials(self) -> DataFrame:
         """The search's trials table.  Each scored trial is also written on
-        its own as it finishes, so a search cut short (for example by a lost
-        driver) resumes with the trials still missing."""
+        its own as it finishes.  A search cut short resumes with the trials
+        still missing, and sessions that search at the same time share them."""
         spark = self.spark
-        progress = f"{self.path}/trial_results"
 
         def trial_path(i: int) -> str:
-            return f"{progress}/trial_{i}"
+            return f"{self.path}/trial_results/trial_{i}"
 
         def keep(result: dict) -> None:
-            models.trials_frame(spark, [{**result, "is_best": False}]).coalesce(1).write.mode("overwrite").parquet(
-                trial_path(result["trial"]))
+            row = models.trials_frame(spark, [{**result, "is_best": False}]).coalesce(1)
+            publish(spark, trial_path(result["trial"]), row.write.parquet)
+
+        def finished(i: int) -> dict | None:
+            if path_exists(spark, f"{trial_path(i)}/_SUCCESS"):
+                return {k: v for k, v in spark.read.parquet(trial_path(i)).first().asDict().items() if k != "is_best"}
+            return None
 
         def build():
-            done = [trial_path(i) for i in range(1, self.n_trials + 1) if path_exists(spark, f"{trial_path(i)}/_SUCCESS")]
-            finished = {}
-            if done:
-                finished = {r["trial"]: {k: v for k, v in r.asDict().items() if k != "is_best"}
-                            for r in spark.read.parquet(*done).collect()}
             data = StageData(spark, self.folder, self.path, 1)
             draws = models.search_space_draws(self.n_trials, self.seed)
             results = models.run_search(data.train, data.holdout, draws, self.seed, self.parallelism,
                                         finished=finished, on_result=keep)
+            data.release()
             return models.trials_frame(spark, results)
+        work_dir(spark, "runs", self.path.rsplit("/", 1)[-1], "trial_results")
         return written(spark, f"{self.path}/trials", build)
 
     def churn_model(self):
@@ -150,10 +187,14 @@ class Run:
             labels = lab.churn_labels(tables(spark, self.folder).subscribers)
             rate = labels.agg(F.avg("churned")).first()[0]
             cut, _ = thresholds.holdout_threshold_value(scores, rate, "churn_prob")
-            models.save_model(model, path, FEATURES, {"holdout_threshold": cut, "train_churn_rate": rate,
-                                                      "positive_weight": data.positive_weight,
-                                                      "params": params.__dict__})
-            scores.write.mode("overwrite").parquet(f"{path}/holdout")
+
+            def build(aside: str) -> None:
+                models.save_model(model, aside, FEATURES, {
+                    "holdout_threshold": cut, "train_churn_rate": rate, "positive_weight": data.positive_weight,
+                    "params": params.__dict__})
+                scores.write.parquet(f"{aside}/holdout")
+            publish(spark, path, build)
+            data.release()
         model, info = models.load_model(spark, path, FEATURES)
         return model, info, spark.read.parquet(f"{path}/holdout"), path
 
@@ -165,8 +206,12 @@ class Run:
             model = models.classifier(models.TYPE_MODEL, self.seed).fit(data.train)
             scores = models.positive_probability(model, data.holdout, "invol_prob").select(
                 "user_id", F.col("label").cast("int").alias("label"), "invol_prob")
-            models.save_model(model, path, FEATURES, {"positive_weight": data.positive_weight})
-            scores.write.mode("overwrite").parquet(f"{path}/holdout")
+
+            def build(aside: str) -> None:
+                models.save_model(model, aside, FEATURES, {"positive_weight": data.positive_weight})
+                scores.write.parquet(f"{aside}/holdout")
+            publish(spark, path, build)
+            data.release()
         model, info = models.load_model(spark, path, FEATURES)
         return model, info, spark.read.parquet(f"{path}/holdout"), path
 
@@ -236,8 +281,7 @@ class Run:
         typed = models.positive_probability(m2, models.feature_vectors(at_risk, FEATURES), "invol_prob")
         both = typed.unionByName(rest).select("user_id", "churn_prob", "invol_prob")
         assigned = thresholds.assign_churn_type(both, cut["threshold"])
-        assigned.write.mode("overwrite").parquet(f"{self.path}/scored_cohort")
-        return spark.read.parquet(f"{self.path}/scored_cohort"), cut
+        return written(spark, f"{self.path}/scored_cohort", lambda: assigned), cut
 
     def explain_cohort(self) -> DataFrame:
         _, _, _, path = self.churn_model()

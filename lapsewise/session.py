@@ -53,8 +53,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder below the checkpoint folder for persisted models and tables."""
-    base = checkpoint_dir(spark)
+    """A folder below the checkpoint folder for persisted models and tables.
+
+    Spark gives each session its own subfolder for checkpoints.  Persisted work
+    goes beside those, so later sessions find it."""
+    base = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)).rstrip("/")
     path = "/".join([base, "lapsewise", *[p.strip("/") for p in parts if p]])
     local = local_path(path)
     if local is not None:

@@ -111,5 +111,5 @@ def test_search_progress_is_kept_and_resumed(run):
     draws = models.search_space_draws(len(trials), run.seed)
     # every trial is finished, so nothing is fitted on the (unusable) empty frames
     empty = run.spark.range(0)
-    again = models.run_search(empty, empty, draws, run.seed, finished=finished)
+    again = models.run_search(empty, empty, draws, run.seed, finished=finished.get)
     assert {r["trial"]: r for r in again} == trials
