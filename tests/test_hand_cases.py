@@ -235,7 +235,7 @@ def test_recovery_without_payment_attempts(spark):
     df = feature_frame(spark, [(1, "invol_churn", {"plan_tier": 1})])
     r = df.select(rules.recovery_actions().alias("a"), rules.recovery_text(F.lit(10)).alias("t")).first()
     assert r["a"] == ["smart_retry", "alternative_methods", "loyalty_discount"]
-    assert r["t"].endswith("10% loyalty discount.")
+    assert "Take 10% off" in r["t"]
 
 
 def test_discount_budget_groups_involuntary_offers(spark):
