@@ -1,18 +1,11 @@
-"""Shared steps of the text operators: reading tables, cutting lineage, shipping code."""
+"""Shared steps of the text operators: reading tables, cutting lineage."""
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.session import checkpoint_dir
 
-# Functions of this library travel to the workers by value, so executors need
-# no installed copy of it.
-cloudpickle.register_pickle_by_value(sys.modules["lapsewise"])
-
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
