@@ -7,9 +7,11 @@ rounds end once no bin is empty.  So every coordinate fills, and the share of
 equal coordinates is concentrated around the Jaccard similarity.
 
 Sets that agree on all coordinates of a band are candidates.  A bucket isn't
-expanded into pairs: its members are compared with one leader, the links are
-joined into components, and only members that are still in different
-components are compared again, until no untested pair is left.
+expanded into pairs.  Its members are first compared with one leader, and the
+links are joined into components.  Members outside the leader's component are
+then compared with all others inside tasks, in tiles of bounded size: first by
+their sketches, then, where those are alike, by their full sets.  A tile returns
+only links that join components, so no result grows with the square of a group.
 """
 
 from __future__ import annotations
@@ -26,7 +28,9 @@ from lapsewise.llm.components import connected_components
 from lapsewise.llm.tables import read, saved
 
 BANDS, ROWS_PER_BAND = 32, 4
-LEADER_ROUNDS = 3
+ALIKE = 0.55  # share of equal bins; at a similarity of 0.8, about one pair in 1e9 has fewer
+BLOCK_BYTES = 4 << 20  # a tile compares two blocks of this size
+MEMBER_BYTES = 2048  # added to the size of each member, so that a block holds 2048 at most
 
 
 def shingle_sets(column: pa.Array, shingle: int) -> list[np.ndarray]:
@@ -89,15 +93,16 @@ def _sketch_batch(shingle: int):
     return each_slice(work)
 
 
-def _alike(batches):
-    """Drop pairs whose sketches agree in less than 55 % of the bins.
+def _sketch_rows(column: pa.Array) -> np.ndarray:
+    return text_bytes(column.cast(pa.large_binary()).view(pa.large_string()))[0].reshape(len(column), -1)
+
 
-    The share of equal bins is concentrated around the similarity: with 128 bins
-    a pair of similarity 0.8 fails this with a chance of about 1e-9."""
+def _alike(batches):
+    """Keep the pairs whose sketches are alike."""
     for batch in batches:
         if batch.num_rows:
-            a, b = (text_bytes(batch.column(x).cast(pa.large_binary()).view(pa.large_string()))[0] for x in ("sketch_a", "sketch_b"))
-            same = (a == b).reshape(batch.num_rows, -1).mean(axis=1) >= 0.55
+            a, b = (_sketch_rows(batch.column(x)) for x in ("sketch_a", "sketch_b"))
+            same = (a == b).mean(axis=1) >= ALIKE
             yield batch.filter(pa.array(same)).select(["a", "b"])
 
 
@@ -121,6 +126,69 @@ def _similar_batch(shingle: int, percent: int):
     return run
 
 
+def _each_tile(batches):
+    """The key and the members of each tile; ``rest`` are those outside the leader's component."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            leader, main = batch.column("leader")[i].as_py(), batch.column("main")[i].as_py()
+            node, component, data = batch.column("members")[i].values.flatten()
+            component = component.to_numpy()
+            yield leader, main, node.to_numpy(), component, np.flatnonzero(component != main), data
+
+
+def _alike_members(batches):
+    """The members whose sketch is like that of a member of another component."""
+    for leader, main, node, component, rest, data in _each_tile(batches):
+        sketch, found = _sketch_rows(data), np.zeros(len(node), bool)
+        step = max(1, (16 << 20) // sketch.size)
+        for low in range(0, len(rest), step):
+            some = rest[low : low + step]
+            near = (sketch[some, None] == sketch[None]).mean(axis=2) >= ALIKE
+            near &= component[some, None] != component[None]
+            found[some] |= near.any(axis=1)
+            found |= near.any(axis=0)
+        size = int(found.sum())
+        yield pa.record_batch(
+            [pa.array([leader] * size, pa.int64()), pa.array([main] * size, pa.int64()), pa.array(node[found]), pa.array(component[found])],
+            names=["leader", "main", "node", "component"])
+
+
+def shared_sizes(sets: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
+    """The intersection size of each ``chosen`` set with every set."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    code, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)[1:]
+    common = count[code] > 1
+    owner, code = owner[common], (np.cumsum(count > 1) - 1)[code[common]]
+    order = np.argsort(code, kind="stable")
+    owner, code = owner[order], code[order]
+    shared, step = np.zeros((len(chosen), len(sets)), np.float32), 2048
+    for low in range(0, int(code[-1]) + 1 if len(code) else 0, step):
+        part = slice(*np.searchsorted(code, [low, low + step]))
+        holds = np.zeros((len(sets), step), np.float32)
+        holds[owner[part], code[part] - low] = 1
+        shared += holds[chosen] @ holds.T
+    return shared.astype(np.int64)
+
+
+def _joining_links(shingle: int, percent: int):
+    """Links between similar members, one for each two components that they join."""
+
+    def run(batches):
+        for _, _, node, component, rest, data in _each_tile(batches):
+            sets = shingle_sets(data, shingle)
+            size, label, links = np.array([len(s) for s in sets]), component.copy(), []
+            for i, both in zip(rest, shared_sizes(sets, rest)):
+                near = np.flatnonzero(100 * both >= percent * (size[i] + size - both))
+                for j in near:
+                    if label[j] != label[i]:
+                        links.append((node[i], node[j]))
+                        label[label == label[j]] = label[i]
+            a, b = np.array(links, np.int64).reshape(-1, 2).T
+            yield pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    return run
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """The near-duplicate component of each document.
 
@@ -152,35 +220,44 @@ def _crowded(members: DataFrame) -> DataFrame:
     return saved(members.join(crowded.select("bucket"), "bucket"))
 
 
+def _tiles(members: DataFrame, data: str) -> DataFrame:
+    """Deal the members of each leader to tiles of bounded size.
+
+    Each member outside the leader's component (``main``) meets every other
+    member in one tile at least.  Left out are groups without such a member, and
+    those that hold only one besides the leader, whose pairs are known."""
+    rest, weight = F.col("component") != F.col("main"), F.octet_length(data) + MEMBER_BYTES
+    blocks = lambda size: F.ceil(F.sum(size) / BLOCK_BYTES).cast("int")
+    cuts = members.groupBy("leader").agg(F.count_if(F.col("node") != F.col("leader")).alias("others"), blocks(weight).alias("columns"), blocks(F.when(rest, weight)).alias("rows"))
+    dealt = members.join(cuts.where("others > 1 and rows > 0").drop("others"), "leader")
+    row, column = F.expr("int(pmod(xxhash64(node), rows))"), F.expr("int(pmod(xxhash64(node, 1), columns))")
+    down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda i: F.struct(i.alias("row"), column.alias("column")))
+    across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda i: F.struct(row.alias("row"), i.alias("column")))
+    dealt = dealt.withColumn("tile", F.explode(F.when(rest, F.array_union(down, across)).otherwise(down)))
+    return dealt.groupBy("leader", "main", "tile").agg(F.collect_list(F.struct("node", "component", F.col(data).alias("data"))).alias("members"))
+
+
 def _linked_components(members: DataFrame, sketch: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Components of the links between ``node``s that share a ``bucket``.
 
-    Turn by turn, each bucket picks another leader, which is compared with the
-    members outside its component.  The last turn compares all members that are
-    still in different components, so no candidate link is lost."""
-    spark = texts.sparkSession
-    tested = spark.createDataFrame([], "a long, b long")
-    links, component = tested, spark.createDataFrame([], "node long, component long")
-    for turn in range(LEADER_ROUNDS + 1):
-        now = members.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        other = now.toDF("node_b", "bucket", "component_b")
-        apart = F.col("component") < F.col("component_b")
-        if turn < LEADER_ROUNDS:
-            leader = F.min(F.struct(F.xxhash64("node_b", F.lit(turn)), "node_b", "component_b")).alias("leader")
-            other = other.groupBy("bucket").agg(leader).select("bucket", "leader.node_b", "leader.component_b")
-            apart = F.col("component") != F.col("component_b")
-        pairs = now.join(other, "bucket").where(apart)
-        pairs = pairs.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
-        pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
-        pairs = saved(pairs.mapInArrow(_alike, "a long, b long"))
-        if pairs.isEmpty():
-            continue
-        tested = tested.union(pairs)
-        both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-        links = saved(links.union(both.mapInArrow(_similar_batch(shingle, percent), "a long, b long")))
-        component = connected_components(links)
-    return component
+    The leader of a bucket is its member with the lowest hash.  Buckets with the
+    same leader form one group, so a family of copies that meets in many buckets
+    is compared in a few groups only."""
+    leader = members.groupBy("bucket").agg(F.min_by("node", F.xxhash64("node")).alias("leader"))
+    groups = saved(members.join(leader, "bucket").select("leader", "node").distinct())
+    pairs = groups.where("leader <> node").toDF("a", "b")
+    pairs = pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b").mapInArrow(_alike, "a long, b long")
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    links = saved(both.mapInArrow(_similar_batch(shingle, percent), "a long, b long"))
+
+    component = connected_components(links)
+    groups = groups.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    main = component.toDF("leader", "main")
+    groups = groups.join(main, "leader", "left").withColumn("main", F.coalesce("main", "leader"))
+    alike = _tiles(groups.join(sketch, "node"), "sketch").mapInArrow(_alike_members, "leader long, main long, node long, component long")
+    alike = saved(alike.distinct()).join(texts.toDF("node", "text"), "node")
+    more = _tiles(alike, "text").mapInArrow(_joining_links(shingle, percent), "a long, b long")
+    return connected_components(links.union(more))
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

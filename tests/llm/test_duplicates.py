@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+import lapsewise.llm.near_duplicates as near_duplicates_module
 from lapsewise.llm.contamination import contamination
 from lapsewise.llm.near_duplicates import near_duplicates
 from lapsewise.llm.repeated_units import repeated_units, without_repeats
@@ -30,8 +31,9 @@ def near_copies():
     return texts
 
 
-@pytest.mark.parametrize("size", [2, 5])
-def test_components_equal_those_of_all_pairs(spark, size):
+@pytest.mark.parametrize("size, block_bytes", [(2, 4 << 20), (5, 4 << 20), (2, 5000)])
+def test_components_equal_those_of_all_pairs(spark, monkeypatch, size, block_bytes):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_BYTES", block_bytes)
     texts = near_copies()
     sets = {i: shingles(t, size) for i, t in texts.items()}
     component = {i: i for i in texts}
