@@ -27,7 +27,7 @@ from ..functions.columns import resolution_rank, safe_ratio, zero_if_missing
 from ..functions.grouping import first_per_key
 from ..operators import payments as pay
 from ..session import folder_key, work_dir
-from ..sources.tables import read_table
+from ..sources.tables import is_folder, read_table, table_path
 
 USAGE_STREAM_COLUMNS = [
     "user_id", "gen_count", "completed_count", "failed_count", "nsfw_count", "avg_credit_cost", "total_credits",
@@ -142,11 +142,20 @@ def _stream_dirs(spark: SparkSession, folder: str, name: str) -> tuple[str, str]
     return f"{base}/checkpoint", f"{base}/table"
 
 
+def _arriving_files(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """The folder and the file pattern of a table that is one file or a folder of part files."""
+    path = table_path(folder, name)
+    if is_folder(spark, path):
+        return path, "*.parquet"
+    return folder, f"{name}.parquet"
+
+
 def generation_usage_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the folder's generations table into the published per-user
     usage table (resuming from its checkpoint) and returns that table."""
     checkpoint, table = _stream_dirs(spark, folder, "generation_usage")
-    return run_generation_usage_stream(spark, folder, checkpoint, table, file_glob="generations.parquet")
+    source, file_glob = _arriving_files(spark, folder, "generations")
+    return run_generation_usage_stream(spark, source, checkpoint, table, file_glob)
 
 
 def payment_features_stream_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,5 +163,5 @@ def payment_features_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     into the published per-user payment table and returns that table."""
     checkpoint, table = _stream_dirs(spark, folder, "payment_features")
     purchases = read_table(spark, folder, "purchases")
-    return run_payment_features_stream(spark, folder, purchases, checkpoint, table,
-                                       file_glob="payment_attempts.parquet")
+    source, file_glob = _arriving_files(spark, folder, "payment_attempts")
+    return run_payment_features_stream(spark, source, purchases, checkpoint, table, file_glob)

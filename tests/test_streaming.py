@@ -9,8 +9,8 @@ import pytest
 
 from lapsewise.operators.generations import generation_rates, generation_usage
 from lapsewise.operators.payments import PAYMENT_FEATURE_COLUMNS, payment_features
-from lapsewise.streaming.features import (USAGE_STREAM_COLUMNS, run_generation_usage_stream,
-                                          run_payment_features_stream)
+from lapsewise.streaming.features import (USAGE_STREAM_COLUMNS, generation_usage_stream_job,
+                                          run_generation_usage_stream, run_payment_features_stream)
 
 
 def same_rows(a, b, key="user_id"):
@@ -68,3 +68,9 @@ def test_payment_features_stream_matches_batch(spark, medium):
     attempts = spark.read.parquet(f"{medium}/payment_attempts.parquet")
     expected = payment_features(attempts, purchases).select(*PAYMENT_FEATURE_COLUMNS)
     same_rows(result, expected)
+
+
+def test_stream_job_reads_a_table_of_part_files(spark, small):
+    folder = tempfile.mkdtemp(prefix="stream-test-")
+    spark.read.parquet(f"{small}/generations.parquet").repartition(3).write.parquet(f"{folder}/generations.parquet")
+    same_rows(generation_usage_stream_job(spark, folder), generation_usage_stream_job(spark, small))
