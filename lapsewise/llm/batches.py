@@ -51,7 +51,7 @@ def byte_codes(separators: bytes, fold_case: bool) -> np.ndarray:
 _powers_kept: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, kept for the next block of this task."""
     if size not in _powers_kept:
         up, down = np.full(size, _BASE), np.full(size, _BASE_INVERSE)
@@ -87,7 +87,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> Word
         last = inside.copy()
         last[:-1] &= ~inside[1:] | first[1:]
         start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-        up, down = _powers(1 << max(20, int(high - low).bit_length()))
+        up, down = powers(1 << max(20, int(high - low).bit_length()))
         total = np.zeros(high - low + 1, np.uint64)
         np.cumsum(code * up[: high - low], out=total[1:])
         parts.append((start + low, end + low, mix((total[end] - total[start]) * down[start])))

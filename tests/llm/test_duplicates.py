@@ -67,6 +67,17 @@ def test_repeated_units_keep_the_earliest(spark):
     assert repeated_units(table.limit(0)).count() == 0
 
 
+def test_short_lines_and_passages_of_short_sentences_are_repeats(spark):
+    passage = "It rained. We stayed in. Tea was made. Nobody spoke much. The clock ran on"
+    texts = {
+        1: f"Some title\nAll rights reserved\n{passage}.", 2: "Other title\nALL RIGHTS RESERVED.",
+        3: f"He wrote. Then this: no. {passage}! Later it cleared.", 4: "...Only here, and only once, is this one line of words.",
+        5: "前の文。今日は雨が降っています。後の文", 6: "別の文。今日は雨が降っています。違う文", 7: "東京都\n一", 8: "東京都\n二"}
+    table = spark.createDataFrame(rows(texts), SCHEMA)
+    kept = {r.doc_id: r.text for r in without_repeats(table).collect()}
+    assert kept == texts | {2: "Other title\n", 3: "He wrote. Then this: no.! Later it cleared.", 6: "別の文。。違う文", 8: "\n二"}
+
+
 def test_benchmark_windows_equal_a_plain_search(spark):
     items = {1: " ".join(words(30, 40)), 2: "Five words are an item", 3: None, 4: "!!", 5: " ".join(words(30, 20))}
     texts = odd_texts() | {
