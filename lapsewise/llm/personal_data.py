@@ -46,10 +46,12 @@ CHECKS = [
 ]
 
 
-def _context(match: Column) -> list[Column]:
-    """What is matched, and the two words before it, as hashes."""
-    before = F.regexp_extract(F.right(match["gap"], F.lit(60)), r"([^\s]+\s+[^\s]+)\s*$", 1)
-    return [F.xxhash64(match["value"]).alias("instance"), F.xxhash64(F.lower(before)).alias("pattern")]
+def _context(text: Column, match: Column) -> list[Column]:
+    """What is matched, and the two words before it, as hashes, and whether there are two."""
+    # Read backwards, the search ends after two words, however long the text is.
+    before = F.regexp_extract(F.reverse(F.substring(text, F.lit(1), match["start"].cast("int"))), r"^\s*+(\S++\s++\S++)", 1)
+    return [F.xxhash64(match["value"]).alias("instance"), F.xxhash64(F.lower(before)).alias("pattern"),
+            (before != "").alias("placed")]
 
 
 def trusted_patterns(mentions: DataFrame) -> DataFrame:
@@ -80,12 +82,12 @@ def personal_data(documents: DataFrame, columns: list[str] | None = None) -> Dat
     input column ``personal_spans`` is replaced."""
     text = F.coalesce(F.col("text"), F.lit(""))
     kind = "struct<order:int,start:bigint,end:bigint,kind:string"
-    no_mentions = F.array().cast(f"array<{kind},instance:bigint,pattern:bigint>>")
+    no_mentions = F.array().cast(f"array<{kind},instance:bigint,pattern:bigint,placed:boolean>>")
 
     def mentions_of(order: int, pattern: str, guard: str | None, check) -> Column:
         found = F.filter(matches(text, pattern), lambda m: check(m["value"]))
         found = F.transform(found, lambda m: F.struct(
-            F.lit(order).alias("order"), m["start"], m["end"], F.lit(KINDS[order]).alias("kind"), *_context(m)))
+            F.lit(order).alias("order"), m["start"], m["end"], F.lit(KINDS[order]).alias("kind"), *_context(text, m)))
         return F.coalesce(F.when(text.contains(guard), found) if guard else found, no_mentions)
 
     returned = [c for c in columns or documents.columns if c.lower() != "personal_spans"]
@@ -94,8 +96,8 @@ def personal_data(documents: DataFrame, columns: list[str] | None = None) -> Dat
     # The saved rows keep their order, so a row's number is the same in every read.
     rows = saved(searched).withColumn("_row", F.monotonically_increasing_id())
     mentions = rows.select("_row", F.explode("_mentions").alias("m")).select("_row", "m.*")
-    trusted = saved(trusted_patterns(mentions.withColumn("known", F.col("order") < 4)))
-    found = mentions.where("order = 4").join(trusted, "pattern").groupBy("_row").agg(F.collect_set("start").alias("_trusted"))
+    trusted = saved(trusted_patterns(mentions.where("placed").withColumn("known", F.col("order") < 4)))
+    found = mentions.where("order = 4 and placed").join(trusted, "pattern").groupBy("_row").agg(F.collect_set("start").alias("_trusted"))
 
     def new(m: Column) -> Column:
         overlaps = F.exists("_mentions", lambda k: (k["order"] < 4) & (k["start"] < m["end"]) & (m["start"] < k["end"]))

@@ -69,3 +69,14 @@ def test_context_finds_identifiers_of_unknown_form(spark):
     masked = {r.doc_id: r.text for r in redacted(found).collect()}
     assert masked[1] == "write to the passport <email>, room 1000001" and masked[2] == "write to the passport <context>, room 1000002"
     assert personal_data(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_context_is_the_words_before_and_never_their_lack(spark):
+    # Addresses and numbers are made up: some texts begin with them, the others name them.
+    texts = {i: f"jo{i}@example.org" if i % 2 else f"X{i:06d}" for i in range(40)}
+    texts |= {100 + i: f"Room 1000001 passport holder {'jo%d@example.org' % i if i % 4 else 'Y%06d' % i}" for i in range(40)}
+    texts |= {200 + i: f"passport holder Z{i:06d} W{i:06d}" for i in range(5)}
+    found = {r.doc_id: [(s.kind, s.start) for s in r.personal_spans] for r in personal_data(spark.createDataFrame(rows(texts), SCHEMA)).collect()}
+    assert all(found[i] == ([("email", 0)] if i % 2 else []) for i in range(40))
+    assert all(found[100 + i] == [("email" if i % 4 else "context", 29)] for i in range(40))
+    assert all(found[200 + i] == [("context", 16)] for i in range(5))
