@@ -2,7 +2,7 @@
 
 From a subscription service's raw tables (generations, subscriptions,
 purchases, payment attempts, signup answers and labels) the package builds
-per-user features, trains a two-stage churn model with MLlib, explains each
+per-user features, trains a two-stage churn model of boosted trees, explains each
 score with tree Shapley values and turns scores into retention offers.
 Every step is a DataFrame job, so the work partitions by user across a
 cluster.

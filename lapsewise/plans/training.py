@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from ..operators.features import assemble_features, feature_parts, population
 from ..session import folder_key, work_dir
 from ..sources.tables import TABLE_COLUMNS, table_path
 from . import models
+from .boosting import Forest, TreeParams, fit_forests
 from .explain import explain
 from .tables_jobs import tables
 
@@ -39,7 +41,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 # Part of every run folder's name; raised whenever the persisted tables change
 # shape, so a run written by an older layout is never read back.
-RUN_LAYOUT = 3
+RUN_LAYOUT = 4
 
 
 def input_state(spark: SparkSession, folder: str) -> list[str]:
@@ -114,87 +116,72 @@ def stratified_split_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class StageData:
-    """Training and holdout frames of one stage, with its positive weight."""
+    """Training and holdout rows of one stage, with its positive weight."""
 
     def __init__(self, spark: SparkSession, folder: str, run: str, stage: int):
         split = split_of(spark, folder, run).where(F.col("stage") == stage)
         features = feature_table_of(spark, folder, run)
         rows = split.join(features.select("user_id", *FEATURES), "user_id")
         weights = sampling.class_weights(split).first()
-        self.positive_weight = float(weights["positive_weight"]) if weights else 1.0
-        self.train = models.training_frame(rows.where(~F.col("is_holdout")), FEATURES, "label",
-                                           self.positive_weight)
-        self.holdout = models.training_frame(rows.where(F.col("is_holdout")), FEATURES, "label", 1.0)
-        if self.train.select("label").distinct().count() < 2:
+        if not weights or not weights["negatives"] or not weights["positives"]:
             raise ValueError(f"stage {stage} training part has a single class; the model cannot be trained")
+        self.positive_weight = float(weights["positive_weight"])
+        self.train = models.weighted_rows(rows.where(~F.col("is_holdout")), self.positive_weight)
+        self.holdout = rows.where(F.col("is_holdout"))
 
-    def release(self) -> None:
-        """Drop the cached rows."""
-        self.train.unpersist()
-        self.holdout.unpersist()
+    def holdout_scores(self, forest: Forest, column: str) -> DataFrame:
+        scored = models.with_probability(self.holdout, forest, FEATURES, column)
+        return scored.select("user_id", F.col("label").cast("int").alias("label"), column)
 
 
 class Run:
     """One training run over an export folder: search size, seed and the
     folder that holds its persisted tables and models."""
 
-    def __init__(self, spark: SparkSession, folder: str, n_trials: int = 100, seed: int = config.SEED,
-                 parallelism: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str, n_trials: int = 100, seed: int = config.SEED):
         self.spark, self.folder, self.n_trials, self.seed = spark, folder, n_trials, seed
-        self.parallelism = parallelism
         self.path = run_dir(spark, folder, n_trials, seed)
 
     def features(self) -> DataFrame:
         return feature_table_of(self.spark, self.folder, self.path)
 
-    def trials(self) -> DataFrame:
-        """The search's trials table.  Each scored trial is also written on
-        its own as it finishes.  A search cut short resumes with the trials
-        still missing, and sessions that search at the same time share them."""
-        spark = self.spark
-
-        def trial_path(i: int) -> str:
-            return f"{self.path}/trial_results/trial_{i}"
+    def fitted(self, data: StageData, settings: list[TreeParams]) -> DataFrame:
+        return fit_forests(data.train, FEATURES, settings, self.seed, f"{self.path}/passes-{uuid.uuid4().hex}")
 
-        def keep(result: dict) -> None:
-            row = models.trials_frame(spark, [{**result, "is_best": False}]).coalesce(1)
-            publish(spark, trial_path(result["trial"]), row.write.parquet)
-
-        def finished(i: int) -> dict | None:
-            if path_exists(spark, f"{trial_path(i)}/_SUCCESS"):
-                return {k: v for k, v in spark.read.parquet(trial_path(i)).first().asDict().items() if k != "is_best"}
-            return None
+    def search_forests(self) -> DataFrame:
+        """The trees of every trial; an interrupted search that has grown them goes on from here."""
+        draws = models.search_space_draws(self.n_trials, self.seed)
+        return written(self.spark, f"{self.path}/forests", lambda: self.fitted(
+            StageData(self.spark, self.folder, self.path, 1), draws))
 
+    def trials(self) -> DataFrame:
+        """The search's trials table."""
         def build():
-            data = StageData(spark, self.folder, self.path, 1)
             draws = models.search_space_draws(self.n_trials, self.seed)
-            results = models.run_search(data.train, data.holdout, draws, self.seed, self.parallelism,
-                                        finished=finished, on_result=keep)
-            data.release()
-            return models.trials_frame(spark, results)
-        work_dir(spark, "runs", self.path.rsplit("/", 1)[-1], "trial_results")
-        return written(spark, f"{self.path}/trials", build)
+            holdout = StageData(self.spark, self.folder, self.path, 1).holdout
+            return models.trials_frame(self.spark, models.search_results(holdout, self.search_forests(), draws,
+                                                                         FEATURES))
+        return written(self.spark, f"{self.path}/trials", build)
 
     def churn_model(self):
-        """(model, info, holdout scores, path) of stage 1, trained once."""
+        """(model, info, holdout scores, path) of stage 1: the best trial's trees."""
         spark, path = self.spark, f"{self.path}/stage1"
         if not path_exists(spark, f"{path}/holdout/_SUCCESS"):
-            params = models.best_params(self.trials())
+            best = self.trials().where("is_best").first()["trial"]
+            trees = self.search_forests().where(F.col("trial") == best)
+            params = models.search_space_draws(self.n_trials, self.seed)[best - 1]
             data = StageData(spark, self.folder, self.path, 1)
-            model = models.classifier(params, self.seed).fit(data.train)
-            scores = models.positive_probability(model, data.holdout, "churn_prob").select(
-                "user_id", F.col("label").cast("int").alias("label"), "churn_prob")
+            scores = data.holdout_scores(Forest.of(trees.orderBy("tree").toArrow()), "churn_prob")
             labels = lab.churn_labels(tables(spark, self.folder).subscribers)
             rate = labels.agg(F.avg("churned")).first()[0]
-            cut, _ = thresholds.holdout_threshold_value(scores, rate, "churn_prob")
 
             def build(aside: str) -> None:
-                models.save_model(model, aside, FEATURES, {
-                    "holdout_threshold": cut, "train_churn_rate": rate, "positive_weight": data.positive_weight,
-                    "params": params.__dict__})
                 scores.write.parquet(f"{aside}/holdout")
+                cut, _ = thresholds.holdout_threshold_value(spark.read.parquet(f"{aside}/holdout"), rate, "churn_prob")
+                models.save_model(trees, aside, FEATURES, {
+                    "holdout_threshold": cut, "train_churn_rate": rate, "positive_weight": data.positive_weight,
+                    "params": asdict(params)})
             publish(spark, path, build)
-            data.release()
         model, info = models.load_model(spark, path, FEATURES)
         return model, info, spark.read.parquet(f"{path}/holdout"), path
 
@@ -203,15 +190,13 @@ class Run:
         spark, path = self.spark, f"{self.path}/stage2"
         if not path_exists(spark, f"{path}/holdout/_SUCCESS"):
             data = StageData(spark, self.folder, self.path, 2)
-            model = models.classifier(models.TYPE_MODEL, self.seed).fit(data.train)
-            scores = models.positive_probability(model, data.holdout, "invol_prob").select(
-                "user_id", F.col("label").cast("int").alias("label"), "invol_prob")
 
             def build(aside: str) -> None:
-                models.save_model(model, aside, FEATURES, {"positive_weight": data.positive_weight})
-                scores.write.parquet(f"{aside}/holdout")
+                models.save_model(self.fitted(data, [models.TYPE_MODEL]), aside, FEATURES,
+                                  {"positive_weight": data.positive_weight})
+                model, _ = models.load_model(spark, aside)
+                data.holdout_scores(model, "invol_prob").write.parquet(f"{aside}/holdout")
             publish(spark, path, build)
-            data.release()
         model, info = models.load_model(spark, path, FEATURES)
         return model, info, spark.read.parquet(f"{path}/holdout"), path
 
@@ -270,27 +255,24 @@ class Run:
         m2, _, _, _ = self.type_model()
 
         def stage_one():
-            feats = models.feature_vectors(self.cohort_features(), FEATURES)
-            return models.positive_probability(m1, feats, "churn_prob")
+            return models.with_probability(self.cohort_features(), m1, FEATURES, "churn_prob")
         scored = written(spark, f"{self.path}/cohort_scores", stage_one)
         cut = thresholds.decision_threshold_values(scored.select(F.col("churn_prob").alias("score")),
                                                    info1["train_churn_rate"], info1["holdout_threshold"])
         at_risk = scored.where(F.col("churn_prob") >= F.lit(cut["threshold"]))
         rest = scored.where(F.col("churn_prob") < F.lit(cut["threshold"])).withColumn(
             "invol_prob", F.lit(None).cast("double"))
-        typed = models.positive_probability(m2, models.feature_vectors(at_risk, FEATURES), "invol_prob")
+        typed = models.with_probability(at_risk, m2, FEATURES, "invol_prob")
         both = typed.unionByName(rest).select("user_id", "churn_prob", "invol_prob")
         assigned = thresholds.assign_churn_type(both, cut["threshold"])
         return written(spark, f"{self.path}/scored_cohort", lambda: assigned), cut
 
     def explain_cohort(self) -> DataFrame:
-        _, _, _, path = self.churn_model()
-        return explain(self.cohort_features(), FEATURES, f"{path}/model")
+        return explain(self.cohort_features(), FEATURES, self.churn_model()[0])
 
     def explain_holdout(self) -> DataFrame:
-        _, _, holdout, path = self.churn_model()
-        feats = holdout.select("user_id").join(self.features(), "user_id")
-        return explain(feats, FEATURES, f"{path}/model")
+        model, _, holdout, _ = self.churn_model()
+        return explain(holdout.select("user_id").join(self.features(), "user_id"), FEATURES, model)
 
 
 def tune_churn_model_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsewise import config
 from lapsewise.plans import models
+from lapsewise.plans.boosting import Forest, fit_forests
 from lapsewise.plans.pipeline import churn_retention_run
 from lapsewise.plans.training import Run
 from lapsewise.sources.csv_files import MissingInputsError
@@ -40,13 +41,14 @@ def test_both_stages_beat_chance(run):
 
 def test_refit_gives_same_probabilities(run):
     model, info, holdout, _ = run.churn_model()
-    params = models.TreeParams(**info["params"])
-    again = models.classifier(params, run.seed).fit(
-        models.training_frame(run.spark.read.parquet(f"{run.path}/split").where("stage = 1 AND NOT is_holdout")
-                              .join(run.features(), "user_id"), config.FEATURES, "label", info["positive_weight"]))
-    feats = models.feature_vectors(holdout.join(run.features(), "user_id"), config.FEATURES)
-    a = {r["user_id"]: r["p"] for r in models.positive_probability(model, feats, "p").collect()}
-    b = {r["user_id"]: r["p"] for r in models.positive_probability(again, feats, "p").collect()}
+    rows = (run.spark.read.parquet(f"{run.path}/split").where("stage = 1 AND NOT is_holdout")
+            .join(run.features(), "user_id").repartition(3))
+    trees = fit_forests(models.weighted_rows(rows, info["positive_weight"]), config.FEATURES,
+                        [models.TreeParams(**info["params"])], run.seed, tempfile.mkdtemp(prefix="refit-"))
+    again = Forest.of(trees.orderBy("tree").toArrow())
+    feats = holdout.join(run.features(), "user_id")
+    a, b = ({r["user_id"]: r["p"] for r in models.with_probability(feats, m, config.FEATURES, "p").collect()}
+            for m in (model, again))
     assert a == b
 
 
@@ -103,13 +105,12 @@ def test_reason_coverage_of_the_model_run(run):
         assert slot == 1 or users <= per_slot[(kind, slot - 1)]
 
 
-def test_search_progress_is_kept_and_resumed(run):
-    trials = {r["trial"]: r.asDict() for r in run.trials().collect()}
-    kept = run.spark.read.parquet(f"{run.path}/trial_results/trial_*").collect()
-    assert sorted(r["trial"] for r in kept) == sorted(trials)
-    finished = {r["trial"]: {k: v for k, v in r.asDict().items() if k != "is_best"} for r in kept}
-    draws = models.search_space_draws(len(trials), run.seed)
-    # every trial is finished, so nothing is fitted on the (unusable) empty frames
-    empty = run.spark.range(0)
-    again = models.run_search(empty, empty, draws, run.seed, finished=finished.get)
-    assert {r["trial"]: r for r in again} == trials
+def test_every_trial_keeps_its_trees(run):
+    grown = {r["trial"]: r["count"] for r in run.search_forests().groupBy("trial").count().collect()}
+    assert grown == {r["trial"]: r["n_trees"] for r in run.trials().collect()}
+
+
+def test_weighted_f1_of_counts():
+    assert models.weighted_f1({(0, 0): 3, (0, 1): 1, (1, 0): 2, (1, 1): 4}) == pytest.approx(
+        (4 * (6 / 9) + 6 * (8 / 11)) / 10)
+    assert models.weighted_f1({}) == 0.0
