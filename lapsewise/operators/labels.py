@@ -37,6 +37,13 @@ def scoring_population(scoring_cohort: DataFrame) -> DataFrame:
             .agg(F.min("exported_at").alias("first_exported_at")))
 
 
+def active_population(subscribers: DataFrame, generations: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """The users to score when no cohort list is given: everyone with generations or a subscription who
+    is not labelled."""
+    active = generations.select("user_id").union(subscriptions.select("user_id"))
+    return active.where("user_id is not null").distinct().join(subscribers, "user_id", "left_anti")
+
+
 def class_distribution(labels: DataFrame, column: str = "churn_status") -> DataFrame:
     """Users per value of a label column, largest first."""
     return (labels.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
@@ -88,6 +95,11 @@ SELECT user_id, min(exported_at) AS first_exported_at FROM scoring_cohort
 WHERE user_id IS NOT NULL GROUP BY user_id
 """
 
+ACTIVE_POPULATION_SQL = """
+SELECT user_id FROM (SELECT user_id FROM generations UNION SELECT user_id FROM subscriptions)
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM subscribers WHERE user_id IS NOT NULL)
+"""
+
 CLASS_DISTRIBUTION_SQL = f"""
 SELECT churn_status, count(*) AS n FROM ({CHURN_LABELS_SQL})
 GROUP BY churn_status ORDER BY n DESC, churn_status NULLS FIRST

@@ -3,6 +3,8 @@ DataFrame.  They read the Parquet tables by name and call the operators."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import generations as gen
@@ -11,9 +13,12 @@ from ..operators import payments as pay
 from ..operators import purchases as pur
 from ..operators import quizzes as quiz
 from ..operators import subscriptions as sub
+from ..operators.audit import audit_exports
 from ..operators.drift import feature_drift
 from ..operators.features import feature_table, population
-from ..session import use_utc
+from ..operators.recovery import payment_retry_recovery
+from ..operators.retention_curves import cohort_retention
+from ..session import use_utc, work_dir
 from ..sources.tables import Tables
 
 
@@ -113,6 +118,27 @@ def scoring_population_job(spark: SparkSession, folder: str) -> DataFrame:
     return lab.scoring_population(tables(spark, folder).scoring_cohort)
 
 
+def active_population_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return lab.active_population(t.subscribers, t.generations, t.subscriptions)
+
+
+def payment_retry_recovery_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return payment_retry_recovery(t.payment_attempts, t.purchases)
+
+
+def cohort_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return cohort_retention(t.subscriptions, t.generations)
+
+
+def audit_exports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit of an export folder; its findings go below the checkpoint folder."""
+    tables(spark, folder)
+    return audit_exports(spark, folder, f"{work_dir(spark, 'findings')}/{uuid.uuid4().hex}")
+
+
 def class_distribution_job(spark: SparkSession, folder: str) -> DataFrame:
     return lab.class_distribution(lab.churn_labels(tables(spark, folder).subscribers))
 

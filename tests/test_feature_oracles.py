@@ -8,6 +8,9 @@ from lapsewise.operators import payments as pay
 from lapsewise.operators import purchases as pur
 from lapsewise.operators import quizzes as quiz
 from lapsewise.operators import subscriptions as sub
+from lapsewise.operators.audit import AUDIT_EXPORTS_SQL
+from lapsewise.operators.recovery import PAYMENT_RETRY_RECOVERY_SQL
+from lapsewise.operators.retention_curves import COHORT_RETENTION_SQL
 from lapsewise.plans import tables_jobs as jobs
 
 from .compare import assert_same, duck
@@ -35,6 +38,10 @@ CASES = [
     (jobs.scoring_population_job, lab.SCORING_POPULATION_SQL),
     (jobs.class_distribution_job, lab.CLASS_DISTRIBUTION_SQL),
     (jobs.training_stats_job, lab.TRAINING_STATS_SQL),
+    (jobs.active_population_job, lab.ACTIVE_POPULATION_SQL),
+    (jobs.payment_retry_recovery_job, PAYMENT_RETRY_RECOVERY_SQL),
+    (jobs.cohort_retention_job, COHORT_RETENTION_SQL),
+    (jobs.audit_exports_job, AUDIT_EXPORTS_SQL),
 ]
 
 
