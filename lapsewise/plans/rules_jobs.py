@@ -11,6 +11,7 @@ from ..operators import labels as lab
 from ..operators import quizzes as quiz
 from ..operators import rules
 from ..operators.features import assemble_features, feature_parts
+from ..operators.report import applicable_messages
 from .tables_jobs import tables
 
 
@@ -85,3 +86,10 @@ def reengagement_action_job(spark: SparkSession, folder: str) -> DataFrame:
                        "generic", "action_text")
 
 
+def applicable_messages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reason, recovery and re-engagement message that is true for a cohort user."""
+    t = tables(spark, folder)
+    parts = feature_parts(t.generations, t.subscriptions, t.purchases, t.payment_attempts, t.signup_quizzes)
+    users = assemble_features(lab.scoring_population(t.scoring_cohort).select("user_id"), parts, with_profile=True)
+    stats = lab.training_stats(lab.churn_labels(t.subscribers), parts.purchases)
+    return applicable_messages(rules.with_recommendations(users, t.intent_models), stats.select("max_purchases").scalar())
