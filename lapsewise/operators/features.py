@@ -63,11 +63,13 @@ def activity_features(stats: DataFrame, first_subscription: DataFrame) -> DataFr
 
 
 def feature_parts(generations: DataFrame, subscriptions: DataFrame, purchases: DataFrame,
-                  payment_attempts: DataFrame, signup_quizzes: DataFrame) -> UserFeatureParts:
+                  payment_attempts: DataFrame, signup_quizzes: DataFrame,
+                  payments: DataFrame | None = None) -> UserFeatureParts:
+    """The per-user tables; ``payments`` replaces the payment features where they are known already."""
     stats = generation_stats(generations)
     first_quiz = first_quiz_per_user(signup_quizzes)
     return UserFeatureParts(
-        payments=payment_features(payment_attempts, purchases, with_high_risk=True),
+        payments=payments or payment_features(payment_attempts, purchases, with_high_risk=True),
         purchases=purchase_features(purchases),
         activity=activity_features(stats, original_subscriptions(subscriptions)),
         quizzes=first_quiz.select("user_id", *quiz_feature_columns(), *profile_answer_columns()),

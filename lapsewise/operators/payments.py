@@ -145,8 +145,8 @@ def finish_payment_features(agg: DataFrame, extra: list = ()) -> DataFrame:
 
 def flagged_links(payment_attempts: DataFrame, purchases: DataFrame) -> DataFrame:
     linked = link_attempts(payment_attempts, purchases).where(F.col("resolved_user_id").isNotNull())
-    return linked.select("resolved_user_id", "transaction_id", "failure_code", "amount_in_usd",
-                         "billing_address_country", *flag_columns())
+    return linked.select("resolved_user_id", "transaction_id", "attempted_at", "failure_code",
+                         "amount_in_usd", "billing_address_country", *flag_columns())
 
 
 def payment_features(payment_attempts: DataFrame, purchases: DataFrame,

@@ -14,12 +14,14 @@ import hashlib
 import uuid
 from dataclasses import asdict
 
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
 from ..operators import labels as lab
 from ..operators import metrics, sampling, thresholds
+from ..operators.calibration import calibrated, fit_calibration
 from ..operators.explain_summary import feature_importance
 from ..operators.reasons import reason_coverage, top_reasons
 from ..operators.features import assemble_features, feature_parts, population
@@ -44,21 +46,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 RUN_LAYOUT = 4
 
 
-def input_state(spark: SparkSession, folder: str) -> list[str]:
-    """Name, size and modification time of every file of the input tables."""
+def folder_state(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and modification time of a file, or of every file in a folder; empty if there is none."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    found = []
-    for table in TABLE_COLUMNS:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(folder, table))
-        fs = path.getFileSystem(conf)
-        if fs.exists(path):
-            files = fs.listFiles(path, True)
-            while files.hasNext():
-                f = files.next()
-                found.append(f"{table}/{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}")
+    found, path = [], jvm.org.apache.hadoop.fs.Path(path)
+    fs = path.getFileSystem(conf)
+    if fs.exists(path):
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}")
     return sorted(found)
 
 
+def input_state(spark: SparkSession, folder: str) -> list[str]:
+    """The state of every file of the input tables."""
+    return [f"{table}/{state}" for table in sorted(TABLE_COLUMNS) for state in folder_state(spark, table_path(folder, table))]
+
+
 def run_dir(spark: SparkSession, folder: str, n_trials: int = 100, seed: int = config.SEED) -> str:
     """The run folder of these inputs: changed files start a new run."""
     parts = [folder_key(folder), str(n_trials), str(seed), str(RUN_LAYOUT), *input_state(spark, folder)]
@@ -267,6 +272,16 @@ class Run:
         assigned = thresholds.assign_churn_type(both, cut["threshold"])
         return written(spark, f"{self.path}/scored_cohort", lambda: assigned), cut
 
+    def calibrated_cohort(self) -> DataFrame:
+        """Cohort users with ``churn_prob`` and ``calibrated_prob``, the share of churners among holdout
+        users with such scores.  The calibration is kept with the model."""
+        spark, path = self.spark, f"{self.path}/calibration"
+        if not path_exists(spark, path):
+            fitted = fit_calibration(self.churn_model()[2], "churn_prob")
+            publish(spark, path, fitted.write().save)
+        scores = self.scored_cohort()[0].select("user_id", "churn_prob")
+        return calibrated(scores, IsotonicRegressionModel.load(path))
+
     def explain_cohort(self) -> DataFrame:
         return explain(self.cohort_features(), FEATURES, self.churn_model()[0])
 
@@ -295,6 +310,10 @@ def score_cohort_with_models_job(spark: SparkSession, folder: str) -> DataFrame:
     return Run(spark, folder).scored_cohort()[0]
 
 
+def calibrated_churn_job(spark: SparkSession, folder: str) -> DataFrame:
+    return Run(spark, folder).calibrated_cohort()
+
+
 def explain_churn_job(spark: SparkSession, folder: str) -> DataFrame:
     return Run(spark, folder).explain_cohort()
 
