@@ -142,12 +142,23 @@ class Coder(dict):
         return " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+def encoded_ids(documents: DataFrame, vocabulary: str) -> DataFrame:
+    """``doc_id`` and ``ids`` of each whole text, with two little-endian bytes per id.
+
+    That is enough for vocabularies of up to 65,536 tokens; larger ones stop with an error."""
+    return _encoded(documents, vocabulary, decode=False)
+
+
 def encoded(documents: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id``, ``ids`` (binary, little-endian 32-bit) and ``decoded`` of each whole text.
 
     ``vocabulary`` is the path of a tokenizer file on the driver, which sends it
     to the workers.  Null and empty texts have no ids; repeated rows are encoded
     each time, and other columns are ignored."""
+    return _encoded(documents, vocabulary, decode=True)
+
+
+def _encoded(documents: DataFrame, vocabulary: str, decode: bool) -> DataFrame:
     model = json.loads(Path(vocabulary).read_text(encoding="utf-8"))
     # Each worker builds its tables once and keeps them beside the vocabulary.
     sent = documents.sparkSession.sparkContext.broadcast({"model": model})
@@ -157,11 +168,16 @@ def encoded(documents: DataFrame, vocabulary: str) -> DataFrame:
             sent.value["coder"] = Coder(sent.value["model"])
         coder = sent.value["coder"]
         ids = [coder.encode(t) for t in batch.column("text").to_pylist()]
+        if not decode:
+            short = [np.frombuffer(i, "<u4").astype("<u2").tobytes() for i in ids]
+            return pa.record_batch([batch.column("doc_id"), pa.array(short, pa.binary())], names=["doc_id", "ids"])
         return pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(map(coder.decode, ids), pa.string())],
                                names=["doc_id", "ids", "decoded"])
 
+    if not decode and max(model["model"]["vocab"].values()) >= 1 << 16:
+        raise ValueError("the vocabulary has ids that need more than two bytes")
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(each_slice(work), "doc_id long, ids binary, decoded string")
+    return texts.mapInArrow(each_slice(work), "doc_id long, ids binary" + (", decoded string" if decode else ""))
 
 
 def default_vocabulary() -> str:

@@ -3,7 +3,7 @@
 Of the ``k``-grams in each window of words only the one with the smallest hash
 is that window's fingerprint, so equal windows always have equal fingerprints.
 Documents emit the windows whose fingerprint may be in the benchmark, judged by
-a bit map of fixed size; a join with the benchmark's fingerprints extends each
+a bit map that is sized by the benchmark; a join with the benchmark's fingerprints extends each
 hit to the whole window.  Every shared passage of a window's length is found.
 """
 
@@ -13,6 +13,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from lapsewise.llm.tables import read, saved
 
 WINDOW = 13  # words; a shorter benchmark item is one window of its own length
 GRAM = 5  # words of a fingerprint
-MAP_BITS = 22  # the bit map of benchmark fingerprints has 2^22 bits, whatever the benchmark's size
+LEAST_BITS, MOST_BITS = 22, 30  # the bit map of benchmark fingerprints has 2^22 to 2^30 bits (128 MB)
 
 
 def fingerprints(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -34,15 +35,23 @@ def fingerprints(hashes: np.ndarray, window: int) -> np.ndarray:
     return lowest
 
 
-def _bit(prints: np.ndarray) -> np.ndarray:
-    """A fingerprint's place in the bit map."""
-    return (mix(prints, seed=5) >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+def _bit(prints: np.ndarray, bits: int) -> np.ndarray:
+    """A fingerprint's place in a map of 2^bits bits."""
+    return (mix(prints, seed=5) >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def _bits(batches):
-    for batch in batches:
-        prints = batch.column("fingerprint").to_numpy().view(np.uint64)
-        yield pa.record_batch([pa.array(_bit(prints), pa.int32())], names=["bit"])
+def bit_map(prints: np.ndarray) -> np.ndarray:
+    """A map with at least 32 bits for each fingerprint, so that few windows pass it by chance."""
+    bits = min(MOST_BITS, max(LEAST_BITS, len(prints).bit_length() + 5))
+    places = np.unique(_bit(prints, bits))
+    found = np.zeros(1 << (bits - 3), np.uint8)
+    np.bitwise_or.at(found, places >> 3, np.left_shift(1, places & 7).astype(np.uint8))
+    return found
+
+
+def in_map(prints: np.ndarray, known: np.ndarray) -> np.ndarray:
+    places = _bit(prints, len(known).bit_length() + 2)
+    return (known[places >> 3] >> (places & 7).astype(np.uint8)) & 1 == 1
 
 
 def _item_windows(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -58,18 +67,17 @@ def _item_windows(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)], names=names)
 
 
-def _document_windows(sizes: list[int], known: bytes):
+def _document_windows(sizes: list[int], sent: Broadcast):
     """Per document: its words and the windows whose fingerprint the bit map knows."""
     hit = pa.struct([("size", pa.int32()), ("at", pa.int64()), ("fingerprint", pa.int64()), ("window", pa.int64())])
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        present = np.unpackbits(np.frombuffer(known, np.uint8)).view(bool)
         words = find_words(*text_bytes(batch.column("text")), byte_codes(NOT_ALPHANUMERIC, fold_case=True))
         edges = bounds(words, batch.num_rows)
         found = []
         for size in sizes:
             prints = fingerprints(words.hash, size)
-            at = np.flatnonzero(present[_bit(prints)])
+            at = np.flatnonzero(in_map(prints, sent.value))
             at = at[words.text[at] == words.text[at + size - 1]]
             whole = ngrams(words.hash, size, seed=3)[at]
             found.append((words.text[at], np.full(len(at), size), at - edges[words.text[at]], prints[at], whole))
@@ -104,12 +112,12 @@ def contamination(documents: DataFrame, benchmark: DataFrame, percent: int = 5)
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null")
     items = saved(items.mapInArrow(each_slice(_item_windows), schema).distinct())
     sizes = [r.size for r in items.select("size").distinct().collect()]
-    bits = items.select("fingerprint").mapInArrow(_bits, "bit int").distinct().toArrow()  # at most 2^22 numbers
-    known = np.zeros(1 << MAP_BITS, bool)
-    known[bits["bit"].to_numpy()] = True
+    # Eight bytes for each window of the benchmark, which doesn't grow with the documents.
+    prints = items.select("fingerprint").distinct().toArrow()["fingerprint"].to_numpy().view(np.uint64)
+    known = spark.sparkContext.broadcast(bit_map(prints))
     schema = "doc_id long, text_key binary, n_words long, windows array<struct<size:int,at:long,fingerprint:long,window:long>>"
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    rows = saved(texts.mapInArrow(_document_windows(sorted(sizes), np.packbits(known).tobytes()), schema))
+    rows = saved(texts.mapInArrow(_document_windows(sorted(sizes), known), schema))
     hits = rows.where("text_key is not null").groupBy("text_key").agg(F.first("windows").alias("windows"))
     hits = hits.select("text_key", F.explode("windows").alias("w")).select("text_key", "w.*")
     hits = hits.join(items, ["size", "fingerprint", "window"])
@@ -121,10 +129,12 @@ def contamination(documents: DataFrame, benchmark: DataFrame, percent: int = 5)
         (a["n"] + F.greatest(s["end"] - F.greatest(s["at"], a["end"]), F.lit(0))).alias("n"),
         F.greatest(s["end"], a["end"]).alias("end")))
     hits = hits.select("text_key", covered["n"].alias("n_hit"), "items")
-    n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    return rows.join(hits, "text_key", "left").select(
-        "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<bigint>")).alias("items"),
-        ((n_hit > 0) & (n_hit * 100 >= F.col("n_words") * percent)).alias("contaminated"))
+    # Documents without a window in the map have no key, and stay out of the join.
+    empty = F.array().cast("array<bigint>")
+    found = rows.where("text_key is not null").join(hits, "text_key", "left").select(
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"), F.coalesce("items", empty).alias("items"))
+    found = found.union(rows.where("text_key is null").select("doc_id", "n_words", F.lit(0).cast("long"), empty))
+    return found.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * 100 >= F.col("n_words") * percent))
 
 
 def contamination_job(spark: SparkSession, folder: str) -> DataFrame:

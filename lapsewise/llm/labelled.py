@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -12,10 +12,11 @@ def held_out(doc_id="doc_id"):
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 5 == 0
 
 
-def training_sample(documents: DataFrame, labels: DataFrame, label: str, per_class: int, most_chars: int) -> DataFrame:
+def training_sample(documents: DataFrame, labels: DataFrame, label: str, per_class: int, most_chars: int,
+                    total_chars: int | None = None) -> DataFrame:
     """``text`` and ``label`` (0 or 1) of at most ``per_class`` documents of each class.
 
-    Documents are drawn by a hash of their id.  Held-out documents, null labels
+    Documents are drawn by a hash of their id, up to ``total_chars`` characters of each class.  Held-out documents, null labels
     and texts over ``most_chars`` characters are left out.  An id that is
     labelled twice counts as 1 if any of its labels is 1."""
     named = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("label"))
@@ -25,7 +26,11 @@ def training_sample(documents: DataFrame, labels: DataFrame, label: str, per_cla
     texts = documents.select(F.col("doc_id").cast("long"), "text").where(F.length("text") <= most_chars)
     # At most 2 * per_class ids and labels are sent to the tasks.
     found = texts.join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
-    return found.dropDuplicates(["doc_id"]).select("doc_id", "text", "label")
+    found = found.dropDuplicates(["doc_id"]).select("doc_id", "text", "label")
+    if total_chars is None:
+        return found
+    drawn_before = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")  # at most per_class rows each
+    return found.withColumn("held", F.sum(F.length("text")).over(drawn_before)).where(F.col("held") <= total_chars).drop("held")
 
 
 def logistic_fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:

@@ -20,6 +20,7 @@ from lapsewise.llm.tables import read
 
 PER_CLASS = 2000  # labelled documents of each class that the model is fitted on
 MOST_CHARS = 50_000  # longer texts aren't used for fitting; all are scored whole
+TOTAL_CHARS = 6_000_000  # of each class that the model is fitted on; bounds the driver's memory
 BUCKET_BITS = 18  # words are hashed to 2^18 weights
 STEMS = (4, 6)  # bytes at the beginning of a word that are features too
 SENTENCE_ENDS = b".!?\n"
@@ -65,7 +66,7 @@ def _sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     """A weight per word bucket, the constant last, from a bounded sample of labelled documents."""
-    sample = training_sample(documents, labels, "toxic", PER_CLASS, MOST_CHARS)
+    sample = training_sample(documents, labels, "toxic", PER_CLASS, MOST_CHARS, TOTAL_CHARS)
     rows = sample.mapInArrow(each_slice(_training_rows), "doc_id long, label int, sizes array<int>, words array<int>")
     rows = rows.toArrow().sort_by("doc_id").combine_chunks()
     weights = np.zeros((1 << BUCKET_BITS) + 1)

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.llm.batches import mix
-from lapsewise.llm.tables import read
+from lapsewise.llm.byte_pairs import default_vocabulary, encoded_ids
+from lapsewise.llm.tables import read, saved
 from lapsewise.session import work_dir
 
 ROUNDS = 4
@@ -118,16 +119,15 @@ def read_training_order(spark: SparkSession, folder: str, length: int, width: in
         parse, "slot long, doc_id long, sequence long, n_ids long, ids binary")
 
 
-def training_order_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write ``documents`` in training order and list the records as read back from the shards.
+def training_order_job(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Encode ``documents``, write their token ids in training order and list the records as read back.
 
-    The ids are those of the byte vocabulary: each UTF-8 byte is a token.  The
-    shards stay in the work folder."""
-    sizes = {"length": 1024, "width": 1, "shard_records": 16_384}
-    documents = read(spark, folder, "documents").select("doc_id", F.col("text").cast("binary").alias("ids"))
+    ``vocabulary`` defaults to that of ``byte_pairs``.  The shards stay in the work folder."""
+    sizes = {"length": 512, "width": 2, "shard_records": 16_384}
+    ids = saved(encoded_ids(read(spark, folder, "documents"), vocabulary or default_vocabulary()))
     target = work_dir(spark, "training-order", uuid.uuid4().hex)
     shards = f"{target}/shards"
-    if not write_training_order(documents, shards, "training order", **sizes):
+    if not write_training_order(ids, shards, "training order", **sizes):
         return spark.createDataFrame([], "slot long, doc_id long, sequence long, n_ids long, ids_sha256 string")
     found = read_training_order(spark, shards, **sizes)
     return found.select("slot", "doc_id", "sequence", "n_ids", F.sha2("ids", 256).alias("ids_sha256"))

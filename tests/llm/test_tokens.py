@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from lapsewise.llm.byte_pairs import default_vocabulary, encoded
 from lapsewise.llm.tables import saved
-from lapsewise.llm.training_order import permuted, read_training_order, write_training_order
+from lapsewise.llm.training_order import permuted, read_training_order, training_order_job, write_training_order
 from tests.llm.cases import SCHEMA, odd_texts, rows
 
 
@@ -41,3 +41,15 @@ def test_shards_hold_every_sequence_once_and_resume(spark, tmp_path):
         (i, k): t[100 * k : 100 * k + 100] for i, t in texts.items() for k in range(-(-len(t) // 100))}
     assert read_training_order(spark, str(tmp_path / "shards"), **sizes, start=70).count() == count - 70
     assert write_training_order(table.limit(0), str(tmp_path / "none"), "key", **sizes) == 0
+
+
+def test_shards_of_a_whole_table_hold_the_ids_of_every_text(spark, small):
+    import hashlib
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").collect()}
+    library, expected = Tokenizer.from_file(default_vocabulary()), {}
+    for doc_id, text in texts.items():
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        expected |= {(doc_id, i // 512): hashlib.sha256(np.array(ids[i : i + 512], "<u2").tobytes()).hexdigest() for i in range(0, len(ids), 512)}
+    found = training_order_job(spark, small).collect()
+    assert {(r.doc_id, r.sequence): r.ids_sha256 for r in found} == expected
+    assert sorted(r.slot for r in found) == list(range(len(expected)))
