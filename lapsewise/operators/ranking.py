@@ -3,11 +3,10 @@
 A window with no ``partitionBy`` sorts every row in a single partition.
 Instead:
 
-* ``kth_smallest`` narrows the search with ``percentile_approx`` (a
-  mergeable sketch, combined on the map side), then counts exactly: rows
-  below the window, and one row per distinct value inside it.  Only that
-  small window of distinct values reaches the driver; its size depends on
-  the sketch accuracy, not on the number of rows.
+* ``nth_values`` turns each value into a whole number of the same order and
+  finds the wanted one 16 bits at a time: four passes, each of which counts the
+  rows per next 16 bits (combined on the map side).  All groups are searched
+  together, and the counts that reach the driver have at most 65,536 rows a group.
 * ``cumulative_sums`` range-partitions rows by the order column, totals each
   range, and adds the totals of earlier ranges to a running sum computed
   inside each range.
@@ -17,59 +16,70 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import checkpoint_dir
 
-WINDOW_ROWS = 20_000
-
-
-def sketch_accuracy(n: int) -> int:
-    """Accuracy that keeps the exact-count window near ``WINDOW_ROWS`` rows."""
-    return int(min(max(10_000, n // WINDOW_ROWS + 1), 1_000_000))
-
-
-def kth_smallest(df: DataFrame, column: str, k: int, n: int | None = None) -> float:
+DIGIT_BITS = 16
+
+
+def number_of(values: np.ndarray) -> np.ndarray:
+    """Whole numbers that sort as the given doubles do; the same step leads back."""
+    bits = values.view(np.int64)
+    return bits ^ ((bits >> 63) & np.int64(2 ** 63 - 1))
+
+
+@F.pandas_udf(T.LongType())
+def ordered_number(values: pd.Series) -> pd.Series:
+    return pd.Series(number_of(values.to_numpy(np.float64) + 0.0))  # -0.0 becomes 0.0
+
+
+def nth_values(df: DataFrame, column: str, positions: dict, group: str | None = None) -> dict:
+    """Per group, the value at its 0-based position in ascending order (ties repeat, nulls are ignored).
+
+    ``positions`` maps each value of ``group`` to its position; without a group its only key is None.
+    ``column`` holds doubles or whole numbers."""
+    exact = dict(df.dtypes)[column] in ("double", "float")
+    key = ordered_number(F.col(column).cast("double")) if exact else F.col(column).cast("long")
+    rows = df.where(F.col(column).isNotNull()).select((F.col(group) if group else F.lit(None).cast("int")).alias("g"),
+                                                      key.alias("key"))
+    found, left = dict.fromkeys(positions, 0), dict(positions)
+    for shift in range(64 - DIGIT_BITS, -1, -DIGIT_BITS):
+        candidate = F.lit(False)
+        for g, prefix in found.items():
+            same = F.shiftright("key", shift + DIGIT_BITS) == prefix if shift + DIGIT_BITS < 64 else F.lit(True)
+            candidate = candidate | (F.col("g").eqNullSafe(F.lit(g)) & same)
+        counts = rows.where(candidate).groupBy("g", F.shiftright("key", shift).alias("digits")).count()
+        open_groups = set(positions)
+        for row in sorted(counts.collect(), key=lambda r: r["digits"]):
+            g = row["g"]
+            if g in open_groups and left[g] < row["count"]:
+                found[g] = row["digits"]
+                open_groups.remove(g)
+            elif g in open_groups:
+                left[g] -= row["count"]
+        if open_groups:
+            raise ValueError(f"positions outside their groups: { {g: positions[g] for g in open_groups} }")
+    if exact:
+        return {g: float(number_of(np.array([n]).view(np.float64)).view(np.float64)[0]) for g, n in found.items()}
+    return found
+
+
+def kth_smallest(df: DataFrame, column: str, k: int) -> float:
     """The value at 0-based position ``k`` of ``column`` in ascending order
     (ties repeat, nulls are ignored)."""
-    values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
-    if n is None:
-        n = values.count()
-    if not 0 <= k < n:
-        raise ValueError(f"position {k} outside 0..{n - 1}")
-    accuracy = sketch_accuracy(n)
-    margin = 2 * (n // accuracy + 1)
-    for _ in range(6):
-        lo_rank, hi_rank = max(k - margin, 0), min(k + margin, n - 1)
-        lo, hi = values.agg(F.percentile_approx("v", [(lo_rank + 0.5) / n, (hi_rank + 0.5) / n], accuracy)).first()[0]
-        if lo_rank == 0:
-            lo = None
-        if hi_rank == n - 1:
-            hi = None
-        inside = F.lit(True)
-        if lo is not None:
-            inside = inside & (F.col("v") >= F.lit(lo))
-        if hi is not None:
-            inside = inside & (F.col("v") <= F.lit(hi))
-        below = 0 if lo is None else values.where(F.col("v") < F.lit(lo)).count()
-        if below <= k:
-            window = values.where(inside).groupBy("v").count().orderBy("v").collect()
-            seen = below
-            for row in window:
-                seen += row["count"]
-                if seen > k:
-                    return row["v"]
-        margin *= 8
-    raise RuntimeError("order statistic not found; the sketch bound was not met")
+    return nth_values(df, column, {None: k})[None]
 
 
 def kth_largest(df: DataFrame, column: str, k: int, n: int | None = None) -> float:
     """The value at 0-based position ``k`` in descending order."""
-    values = df.where(F.col(column).isNotNull())
     if n is None:
-        n = values.count()
-    return kth_smallest(values, column, n - 1 - k, n)
+        n = df.where(F.col(column).isNotNull()).count()
+    return kth_smallest(df, column, n - 1 - k)
 
 
 def approx_kth_largest(df: DataFrame, column: str, k: int, n: int, rank_error: float) -> float:

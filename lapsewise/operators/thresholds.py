@@ -32,7 +32,7 @@ def holdout_threshold_value(holdout_scores: DataFrame, churn_rate: float, column
     n = holdout_scores.where(F.col(column).isNotNull()).count()
     if n == 0:
         raise ValueError("the holdout has no scores")
-    value = kth_smallest(holdout_scores, column, holdout_position(n, churn_rate), n)
+    value = kth_smallest(holdout_scores, column, holdout_position(n, churn_rate))
     return round(float(value), THRESHOLD_DIGITS), n
 
 

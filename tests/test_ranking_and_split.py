@@ -25,6 +25,21 @@ def test_kth_smallest_all_ties(spark):
     assert ranking.kth_smallest(df, "v", 150) == 0.5
 
 
+def test_positions_of_all_groups_are_found_together(spark):
+    rng = random.Random(9)
+    rows = [(g, rng.choice([-1, 1]) * rng.random() * 10 ** rng.randrange(-9, 9), rng.randrange(-2 ** 63, 2 ** 63))
+            for g in (0, 1, 1, 2) for _ in range(250)]
+    rows += [(0, None, None), (0, -0.0, 0), (0, 0.0, 0), (1, float("inf"), 2 ** 63 - 1), (1, float("-inf"), -2 ** 63)]
+    df = spark.createDataFrame(rows, "g int, v double, n long").repartition(5)
+    for column, place in (("v", 1), ("n", 2)):
+        ordered = {g: sorted(r[place] for r in rows if r[0] == g and r[place] is not None) for g in (0, 1, 2)}
+        for at in (0, 0.4, 0.999):
+            positions = {g: int(at * len(values)) for g, values in ordered.items()}
+            assert ranking.nth_values(df, column, positions, "g") == {g: ordered[g][k] for g, k in positions.items()}
+    with pytest.raises(ValueError):
+        ranking.nth_values(df, "v", {0: 0, 2: 250}, "g")
+
+
 def test_cumulative_sums_match_running_totals(spark):
     rng = random.Random(5)
     rows = [(g, float(i), rng.randint(0, 3), rng.randint(0, 3)) for g in (1, 2) for i in range(300)]
