@@ -4,13 +4,13 @@ E-mail addresses, IP addresses, card numbers and phone numbers are matched by
 form and checked.  They also seed a bootstrap.  The two words before an
 identifier are a pattern.  Patterns score by how many of their
 instances are known identifiers, instances by the patterns they occur in, in
-turns.  Patterns that end up with a high score then mark their other instances
-as identifiers of a form that no rule knows.
+turns.  Patterns with a high score mark their other instances as identifiers of a
+form that no rule knows, and these in turn support further patterns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewise.llm.spans import listed, matches
@@ -46,31 +46,51 @@ CHECKS = [
 ]
 
 
-def _context(text: Column, match: Column) -> list[Column]:
-    """What is matched, and the two words before it, as hashes, and whether there are two."""
-    # Read backwards, the search ends after two words, however long the text is.
-    before = F.regexp_extract(F.reverse(F.substring(text, F.lit(1), match["start"].cast("int"))), r"^\s*+(\S++\s++\S++)", 1)
-    return [F.xxhash64(match["value"]).alias("instance"), F.xxhash64(F.lower(before)).alias("pattern"),
-            (before != "").alias("placed")]
+def _with_context(found: Column) -> Column:
+    """Adds ``instance`` and ``pattern``, hashes of what is matched and of the two words before it, and ``placed``,
+    whether there are two.
 
+    The words are read from the gaps around the last three matches, so each piece of a text is read three times at
+    most.  What stands there without any space is no word."""
+    def piece(matches: Column, i: Column) -> Column:
+        earlier = [F.when(i >= k, F.concat(F.get(matches, i - k)["gap"], F.get(matches, i - k)["value"])) for k in (3, 2, 1)]
+        before = F.concat_ws("", *earlier, F.get(matches, i)["gap"])
+        # Read backwards, the search ends after two words; the first piece of a text begins with a whole word.
+        before = F.concat(F.reverse(before), F.when(i <= 3, F.lit(" ")).otherwise(F.lit("")))
+        return F.regexp_extract(before, r"^\s*+(\S++\s++\S++)\s", 1)
 
-def trusted_patterns(mentions: DataFrame) -> DataFrame:
-    """The patterns (of ``pattern``, ``instance``, ``known``) that identify persons.
+    def add(matches: Column) -> Column:
+        words = F.transform(matches, lambda m, i: F.struct(m.alias("m"), piece(matches, i).alias("before")))
+        return F.transform(words, lambda w: F.struct(
+            w["m"]["start"].alias("start"), w["m"]["end"].alias("end"), w["m"]["value"].alias("value"),
+            F.xxhash64(w["m"]["value"]).alias("instance"), F.xxhash64(F.lower(w["before"])).alias("pattern"),
+            (w["before"] != "").alias("placed")))
 
-    An identifier's score is 1 if it is known, otherwise half the mean score of
-    its patterns; a pattern's score is the mean of its instances, with one worthless
-    instance added, so that rare patterns prove nothing."""
+    return F.transform(F.array(found), lambda m: F.when(m.isNotNull(), add(m)))[0]  # the matches are found once
+
+
+def discovered(mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The patterns that identify persons, and the instances found by them, from ``pattern``, ``instance``, ``known``.
+
+    An identifier's score is 1 if it is known, otherwise half the mean score of its patterns; a pattern's score is
+    the mean of its instances, with one worthless instance added, so that rare patterns prove nothing.  Instances of
+    trusted patterns count as known from the next round on.  This ends once several rounds trust no new pattern."""
     edges = saved(mentions.groupBy("pattern", "instance").agg(F.max("known").alias("known")))
-    patterns = None
-    for _ in range(ROUNDS):
-        if patterns is None:
-            scored = edges.withColumn("score", F.col("known").cast("double"))
-        else:
-            instances = edges.join(patterns.select("pattern", "score"), "pattern").groupBy("instance").agg(F.avg("score").alias("score"))
-            scored = edges.join(saved(instances), "instance").withColumn("score", F.when(F.col("known"), 1.0).otherwise(F.col("score") / 2))
+    scored = edges.withColumn("score", F.col("known").cast("double"))
+    trusted, unchanged = None, 0
+    while unchanged < ROUNDS:
         patterns = saved(scored.groupBy("pattern").agg(
-            (F.sum("score") / (F.count("*") + 1)).alias("score"), F.sum(F.col("known").cast("long")).alias("seeds")))
-    return patterns.where((F.col("seeds") >= LEAST_SEEDS) & (F.col("score") >= LEAST_SCORE)).select("pattern")
+            (F.sum("score") / (F.count("*") + 1)).alias("score"), F.count_if("known").alias("seeds")))
+        now = patterns.where((F.col("seeds") >= LEAST_SEEDS) & (F.col("score") >= LEAST_SCORE)).select("pattern")
+        now = saved(now.union(trusted).distinct() if trusted is not None else now)
+        unchanged = unchanged + 1 if trusted is not None and now.count() == trusted.count() else 0
+        trusted = now
+        instances = edges.join(patterns, "pattern").join(trusted.withColumn("trusted", F.lit(True)), "pattern", "left").groupBy(
+            "instance").agg(F.avg("score").alias("score"), F.coalesce(F.bool_or("trusted"), F.lit(False)).alias("trusted"))
+        scored = edges.join(saved(instances), "instance").select(
+            "pattern", "instance", (F.col("known") | F.col("trusted")).alias("known"),
+            F.when(F.col("known") | F.col("trusted"), 1.0).otherwise(F.col("score") / 2).alias("score"))
+    return trusted, edges.join(trusted, "pattern").select("instance").distinct()
 
 
 def personal_data(documents: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -85,9 +105,9 @@ def personal_data(documents: DataFrame, columns: list[str] | None = None) -> Dat
     no_mentions = F.array().cast(f"array<{kind},instance:bigint,pattern:bigint,placed:boolean>>")
 
     def mentions_of(order: int, pattern: str, guard: str | None, check) -> Column:
-        found = F.filter(matches(text, pattern), lambda m: check(m["value"]))
+        found = F.filter(_with_context(matches(text, pattern)), lambda m: check(m["value"]))
         found = F.transform(found, lambda m: F.struct(
-            F.lit(order).alias("order"), m["start"], m["end"], F.lit(KINDS[order]).alias("kind"), *_context(text, m)))
+            F.lit(order).alias("order"), m["start"], m["end"], F.lit(KINDS[order]).alias("kind"), m["instance"], m["pattern"], m["placed"]))
         return F.coalesce(F.when(text.contains(guard), found) if guard else found, no_mentions)
 
     returned = [c for c in columns or documents.columns if c.lower() != "personal_spans"]
@@ -96,16 +116,22 @@ def personal_data(documents: DataFrame, columns: list[str] | None = None) -> Dat
     # The saved rows keep their order, so a row's number is the same in every read.
     rows = saved(searched).withColumn("_row", F.monotonically_increasing_id())
     mentions = rows.select("_row", F.explode("_mentions").alias("m")).select("_row", "m.*")
-    trusted = saved(trusted_patterns(mentions.where("placed").withColumn("known", F.col("order") < 4)))
-    found = mentions.where("order = 4 and placed").join(trusted, "pattern").groupBy("_row").agg(F.collect_set("start").alias("_trusted"))
-
-    def new(m: Column) -> Column:
-        overlaps = F.exists("_mentions", lambda k: (k["order"] < 4) & (k["start"] < m["end"]) & (m["start"] < k["end"]))
-        return F.array_contains("_trusted", m["start"]) & ~overlaps
-
-    spans = F.filter("_mentions", lambda m: (m["order"] < 4) | F.coalesce(new(m), F.lit(False)))
-    spans = F.array_sort(F.transform(spans, lambda m: F.struct(m["order"], m["start"], m["end"], m["kind"])))
-    return rows.join(found, "_row", "left").withColumn("personal_spans", spans).select(*returned, "personal_spans")
+    patterns, instances = discovered(mentions.where("placed").withColumn("known", F.col("order") < 4))
+
+    # A candidate counts in a trusted context, or if its like was found in one; known forms around it go first.
+    candidates = mentions.join(patterns.withColumn("_context", F.lit(True)), "pattern", "left").join(
+        instances.withColumn("_like", F.lit(True)), "instance", "left")
+    known, forward = F.col("order") < 4, Window.partitionBy("_row").orderBy("start", "end", "order")
+    backward = Window.partitionBy("_row").orderBy(F.desc("start"), F.desc("end"), F.desc("order"))
+    candidates = candidates.withColumn("_last", F.max(F.when(known, F.col("end"))).over(forward)).withColumn(
+        "_next", F.min(F.when(known, F.col("start"))).over(backward))
+    free = F.coalesce(F.col("_last") <= F.col("start"), F.lit(True)) & F.coalesce(F.col("_next") >= F.col("end"), F.lit(True))
+    new = candidates.where(~known & ((F.col("_context") & F.col("placed")) | F.col("_like")) & free)
+    new = new.groupBy("_row").agg(F.collect_list(F.struct("order", "start", "end", "kind")).alias("_new"))
+
+    spans = F.transform(F.filter("_mentions", lambda m: m["order"] < 4), lambda m: F.struct(m["order"], m["start"], m["end"], m["kind"]))
+    spans = F.array_sort(F.when(F.col("_new").isNull(), spans).otherwise(F.concat(spans, "_new")))
+    return rows.join(new, "_row", "left").withColumn("personal_spans", spans).select(*returned, "personal_spans")
 
 
 def redacted(found: DataFrame) -> DataFrame:

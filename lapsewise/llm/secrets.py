@@ -3,11 +3,14 @@
 A long token of mixed characters is either random, and so likely a key, or
 structured, like a path or an identifier.  Its encoding is inferred from its
 characters.  Three tests measure how well it fits random draws from that
-alphabet: chi-squared over equal parts of the alphabet, runs above and below its
-middle, and correlation of neighbours.  The least of the three p-values counts,
-corrected for three tries.
-Benjamini-Hochberg control over all tokens of similar length then decides which
-are structured, so that at most a set share of those let go is random.
+alphabet: chi-squared over parts of the alphabet, runs above and below its
+middle, and correlation of neighbours.  Letters are sorted by how common they are
+in text, so that words stand out in each test.  The least of the three p-values
+counts, corrected for three tries.
+
+Random tokens have evenly spread p-values.  Among tokens of similar length, what
+exceeds an even spread is structured text that resembles a key.  The least p-value
+of a reported token rises until that excess is a small share of all reported.
 """
 
 from __future__ import annotations
@@ -24,13 +27,21 @@ HEX_KEY = r"(?<![0-9a-f])[0-9a-f]{24,}+"
 # A run of key characters with no assignment before it, which is reported already.
 TOKEN = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{20})"
          r"""(?<!(?i:password|passwd|secret|token|api_?key)["']?\x20{0,4}[:=]\x20{0,4}["']?)[A-Za-z0-9+/_=-]++""")
-LOST_SHARE = 0.05  # of the tokens taken for structured text, at most so many are random
+FALSE_SHARE = 0.05  # of the reported tokens, at most so many are structured text
+LEAST_P = [0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5]  # tried in turn; the first loses one random token in a hundred
 KINDS = ["assign", "access", "hex", "random"]
+LETTERS = "etaoinsrhldcumfpgwybvkxjqz"  # the most common ones in text first
 # Alphabets by inferred encoding; a token belongs to the first that fits.
 ENCODINGS = [
     (r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", "0123456789ABCDEF"),
-    (r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
-    (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/_-]+=*$", "abcdefghijklmnopqrstuvwxyz0123456789+/ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+    (r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", "0123456789abcdef"),
+    (r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+=*$", LETTERS.upper() + "234567"),
+    (r"^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+$", LETTERS.upper() + "0123456789"),
+    (r"^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+$", LETTERS + "0123456789"),
+    (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/_-]+=*$", LETTERS + "0123456789+/" + LETTERS.upper()),
+    (r"^(?=.*[A-Z])(?=.*[a-z])[A-Za-z]+$", LETTERS + LETTERS.upper()),
+    (r"^[a-z]+$", LETTERS),
+    (r"^[A-Z]+$", LETTERS.upper()),
 ]
 
 
@@ -42,8 +53,14 @@ def _tail(z: Column) -> Column:
 def randomness(codes: Column, letters: int) -> Column:
     """The p-value of an array of codes (0 to ``letters`` - 1) as random draws."""
     n = F.size(codes).cast("double")
-    parts = F.transform(F.sequence(F.lit(0), F.lit(7)), lambda j: F.size(F.filter(codes, lambda c: F.floor(c * 8 / letters) == j)))
-    chi = F.aggregate(parts, F.lit(0.0), lambda a, o: a + (o - n / 8) * (o - n / 8) * 8 / n)
+
+    def surplus(low: int, high: int) -> Column:
+        due = n * (high - low) / letters
+        seen = F.size(F.filter(codes, lambda c: (c >= low) & (c < high)))
+        return (seen - due) * (seen - due) / due
+
+    borders = [-(-part * letters // 8) for part in range(9)]
+    chi = sum(surplus(low, high) for low, high in zip(borders, borders[1:]))
     uneven = _tail((F.pow(chi / 7, 1 / 3) - (1 - 2 / 63)) / (2 / 63) ** 0.5)
     high = F.size(F.filter(codes, lambda c: c >= letters / 2)).cast("double")
     pairs = F.arrays_zip(F.slice(codes, F.lit(1), F.size(codes) - 1).alias("a"), F.slice(codes, F.lit(2), F.size(codes) - 1).alias("b"))
@@ -71,19 +88,15 @@ def _judged(token: Column) -> Column:
 
 
 def _cuts(tokens: DataFrame) -> dict[int, float]:
-    """The largest p-value of structured tokens, by length class (powers of two)."""
-    # A p-value's class is a tenth of a decade, 300 at most, so the counts stay small.
-    step = F.least(F.floor(-10 * F.log10(F.col("p") + 1e-30)), F.lit(299)).alias("step")
-    counts: dict[int, dict[int, int]] = {}
-    for r in tokens.groupBy("size", step).count().collect():
-        counts.setdefault(r["size"], {})[r["step"]] = r["count"]
+    """The least p-value of a reported token, by length class (powers of two)."""
+    above = [F.count_if(F.col("p") > p).alias(f"above_{i}") for i, p in enumerate(LEAST_P)]
     cuts = {}
-    for size, steps in counts.items():
-        found, total = 0, sum(steps.values())
-        for at in sorted(steps, reverse=True):
-            found += steps[at]
-            if 10 ** (-at / 10) <= LOST_SHARE * found / total:
-                cuts[size] = 10 ** (-at / 10)
+    for size, *counts in tokens.groupBy("size").agg(*above).collect():
+        for p, reported in zip(LEAST_P, counts):
+            excess = reported - counts[-1] * (1 - p) / (1 - LEAST_P[-1])
+            cuts[size] = p
+            if excess <= FALSE_SHARE * reported + 2 * reported**0.5:  # chance alone explains two deviations
+                break
     return cuts
 
 

@@ -47,6 +47,19 @@ def test_random_tokens_are_told_from_structured_ones(spark):
     assert len([i for i in found if i < 1000]) >= 90 and not [i for i in found if i >= 1000]
 
 
+def test_keys_of_any_alphabet_are_found_and_identifiers_are_not(spark):
+    draw = random.Random(8)
+    lower, letters = "abcdefghijklmnopqrstuvwxyz", "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    texts = {100 * k + i: "see " + "".join(draw.choice(alphabet) for _ in range(40)) + " now"
+             for k, alphabet in enumerate((lower + "0123456789", letters, lower, lower.upper() + "0123456789")) for i in range(50)}
+    names = ["Get", "User", "Profile", "Http", "Stream", "Service", "Factory", "Request", "Handler", "Account", "Session", "Update"]
+    texts |= {1000 + i: f"see {''.join(draw.sample(names, 5))}{i % 10} now" for i in range(200)}
+    texts |= {2000 + i: f"see {''.join(draw.sample(names, 5)).lower()} now" for i in range(200)}
+    found = {r.doc_id for r in secrets(spark.createDataFrame(rows(texts), SCHEMA)).collect() if r.spans}
+    assert all(len([i for i in found if 100 * k <= i < 100 * k + 50]) >= 45 for k in range(4))
+    assert len([i for i in found if i >= 1000]) <= 0.05 * len(found)
+
+
 def test_known_personal_data_equals_a_plain_search(spark):
     forms = [
         ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
@@ -56,7 +69,8 @@ def test_known_personal_data_equals_a_plain_search(spark):
     ]
     texts = mixed_texts()
     for r in personal_data(spark.createDataFrame(rows(texts), SCHEMA)).collect():
-        expected = [(k, m.start(), m.end()) for k, form, check in forms for m in re.finditer(form, texts[r.doc_id] or "") if check(m[0])]
+        expected = [(k, m.start(), m.end()) for k, form, check in forms if k != "email" or "@" in (texts[r.doc_id] or "")
+                    for m in re.finditer(form, texts[r.doc_id] or "") if check(m[0])]
         assert [(s.kind, s.start, s.end) for s in r.personal_spans if s.kind != "context"] == expected
 
 
@@ -80,3 +94,25 @@ def test_context_is_the_words_before_and_never_their_lack(spark):
     assert all(found[i] == ([("email", 0)] if i % 2 else []) for i in range(40))
     assert all(found[100 + i] == [("email" if i % 4 else "context", 29)] for i in range(40))
     assert all(found[200 + i] == [("context", 16)] for i in range(5))
+
+
+def test_discovered_identifiers_lead_to_others(spark):
+    """Made-up member numbers: the first pattern is known from addresses, the second only from what the first found."""
+    texts = {i: f"please write to {'jo%d@example.org' % i if i < 40 else 'M%06d' % i} soon" for i in range(60)}
+    texts |= {100 + i: f"our member named M{i if i < 60 else 1000 + i:06d} left" for i in range(40, 65)}
+    texts |= {200 + i: f"for the pump Q{i:06d} fits" for i in range(30)}
+    found = {r.doc_id: [s.kind for s in r.personal_spans] for r in personal_data(spark.createDataFrame(rows(texts), SCHEMA)).collect()}
+    assert all(found[i] == (["email"] if i < 40 else ["context"]) for i in range(60))
+    assert all(found[100 + i] == ["context"] for i in range(40, 65))
+    assert not any(found[200 + i] for i in range(30))
+
+
+def test_texts_full_of_numbers_cost_in_proportion(spark):
+    import time
+    spent = []
+    for count in (5_000, 50_000):
+        table = spark.createDataFrame(rows({1: " ".join(f"no {1000000 + i}" for i in range(count))}), SCHEMA)
+        start = time.time()
+        assert len(personal_data(table).collect()) == 1
+        spent.append(time.time() - start)
+    assert spent[1] < 10 * spent[0] + 5
