@@ -3,15 +3,17 @@
 Each group of documents (by language and source) gets a centre and covariance
 of least determinant: starting from medians, every pass keeps the share of
 documents that are closest in Mahalanobis distance and estimates both again from
-those alone, so a minority of odd documents can't shift the estimate.  All
-documents take part in every pass; only sums per group are gathered.
+those alone, so a minority of odd documents can't shift the estimate.  Passes end
+when the determinants no longer fall.  Every estimate is drawn towards that of its
+language, the more so the fewer documents a group has.  All documents take part in
+every pass; only sums per group are gathered.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewise.llm.batches import SPACES, bounds, byte_codes, each_slice, find_words, ngrams, text_bytes
@@ -22,8 +24,9 @@ REPEAT_WINDOW = 8  # words
 STATS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_distinct_words", "n_upper", "n_bytes"]
 FEATURES = 5
 KEPT_SHARE = 0.75  # of a group that its estimate rests on
-PASSES = 6
-LEAST_GROUP = 200  # documents; a smaller group uses the estimate of all small groups of its language
+LANGUAGE_WEIGHT = 200  # documents that the language's estimate counts for in each group's
+LEAST_FALL = 0.01  # of the mean log-determinant; a smaller fall ends the passes
+MOST_SENT = 100_000  # groups whose estimates go to every task; more are joined by group
 CUT = 31.0  # squared distance that one in 100,000 draws of a 5-dimensional normal exceeds
 
 
@@ -92,25 +95,34 @@ def _features() -> list:
 
 
 def _estimates(batches):
-    """Centre and inverse covariance from a group's sums."""
+    """Centre, inverse covariance and log-determinant from a group's sums and those of its language."""
     for batch in batches:
         rows = []
         for r in batch.to_pylist():
-            centre = np.array(r["sums"]) / r["n"]
-            square = np.zeros((FEATURES, FEATURES))
-            square[np.triu_indices(FEATURES)] = np.array(r["products"]) / r["n"]
+            pull = LANGUAGE_WEIGHT / r["all_n"]
+            sums, products = (np.array(r[c]) + pull * np.array(r[f"all_{c}"]) for c in ("sums", "products"))
+            n = r["n"] + LANGUAGE_WEIGHT
+            centre, square = sums / n, np.zeros((FEATURES, FEATURES))
+            square[np.triu_indices(FEATURES)] = products / n
             square = square + square.T - np.diag(np.diag(square)) - np.outer(centre, centre)
             # One unit of spread is added, so statistics that hardly vary don't reject on a trifle.
-            rows.append((r["grp"], centre.tolist(), np.linalg.inv(square + np.eye(FEATURES)).ravel().tolist()))
-        yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(
-            [pa.string(), pa.list_(pa.float64()), pa.list_(pa.float64())])], names=["grp", "centre", "inverse"])
+            square += np.eye(FEATURES)
+            rows.append((r["grp"], centre.tolist(), np.linalg.inv(square).ravel().tolist(), r["n"] * np.linalg.slogdet(square)[1]))
+        kinds = [pa.string(), pa.list_(pa.float64()), pa.list_(pa.float64()), pa.float64()]
+        yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)],
+                              names=["grp", "centre", "inverse", "log_determinant"])
+
+
+def _joined(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with the columns of their group.  Up to MOST_SENT groups, rows stay where they are."""
+    return rows.join(F.broadcast(groups) if groups.count() <= MOST_SENT else groups, "grp")
 
 
 def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """``d2``: each row's squared Mahalanobis distance from its group's centre."""
     gap = [F.col("x")[i] - F.col("centre")[i] for i in range(FEATURES)]
     d2 = sum(gap[i] * gap[j] * F.col("inverse")[i * FEATURES + j] for i in range(FEATURES) for j in range(FEATURES))
-    return rows.join(estimates, "grp").withColumn("d2", d2).drop("centre", "inverse")
+    return _joined(rows, estimates.select("grp", "centre", "inverse")).withColumn("d2", d2).drop("centre", "inverse")
 
 
 def _quantile(column: str, share: float):
@@ -118,25 +130,40 @@ def _quantile(column: str, share: float):
 
 
 def _least_determinant(rows: DataFrame) -> DataFrame:
-    """Each group's distances under its estimate of least determinant, in units of the median's."""
+    """Each document's ``distance`` under the least-determinant estimate of its group, in units of the median's."""
     x = [F.col("x")[i] for i in range(FEATURES)]
-    centre = rows.groupBy("grp").agg(F.array(*[F.percentile_approx(c, 0.5, 10_000) for c in x]).alias("centre"))
-    spread = rows.join(centre, "grp").groupBy("grp").agg(F.first("centre").alias("centre"), F.array(*[
+    of_language = Window.partitionBy("language")
+    groups = saved(rows.groupBy("language", "grp").agg(F.count("*").alias("n")))
+    count = groups.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    # Few languages: their medians are the start for all of their groups.
+    middle = rows.groupBy("language").agg(F.array(*[F.percentile_approx(c, 0.5, 10_000) for c in x]).alias("centre"))
+    spread = rows.join(F.broadcast(middle), "language").groupBy("language").agg(F.first("centre").alias("centre"), F.array(*[
         1 / (F.lit(1.0) + 2.2 * F.pow(F.percentile_approx(F.abs(c - F.col("centre")[i]), 0.5, 10_000), 2)) for i, c in enumerate(x)]).alias("scale"))
     inverse = F.array(*[F.col("scale")[i] if i == j else F.lit(0.0) for i in range(FEATURES) for j in range(FEATURES)])
-    estimates = saved(spread.select("grp", "centre", inverse.alias("inverse")))
-    for _ in range(PASSES):
+    estimates, before = saved(groups.join(F.broadcast(spread), "language").select("grp", "centre", inverse.alias("inverse"))), None
+    while True:
         near = _distances(rows, estimates)
-        cut = near.groupBy("grp").agg(_quantile("d2", KEPT_SHARE).alias("cut"))
-        near = near.join(cut, "grp").where("d2 <= cut")
-        sums = near.groupBy("grp").agg(
-            F.count("*").alias("n"), F.array(*map(F.sum, x)).alias("sums"),
-            F.array(*[F.sum(x[i] * x[j]) for i in range(FEATURES) for j in range(i, FEATURES)]).alias("products"))
-        estimates = saved(sums.mapInArrow(_estimates, "grp string, centre array<double>, inverse array<double>"))
+        cut = saved(near.groupBy("grp").agg(_quantile("d2", KEPT_SHARE).alias("cut")))
+        sums = _joined(near, cut).where("d2 <= cut").groupBy("language", "grp").agg(
+            F.count("*").alias("n"), *map(F.sum, x), *[F.sum(x[i] * x[j]) for i in range(FEATURES) for j in range(i, FEATURES)])
+        names = [f"s{i}" for i in range(len(sums.columns) - 3)]
+        sums = sums.toDF("language", "grp", "n", *names)
+        total = [F.sum(c).over(of_language) for c in names]
+        sums = sums.select("grp", "n", F.array(*names[:FEATURES]).alias("sums"), F.array(*names[FEATURES:]).alias("products"),
+                           F.sum("n").over(of_language).alias("all_n"), F.array(*total[:FEATURES]).alias("all_sums"),
+                           F.array(*total[FEATURES:]).alias("all_products"))
+        found = saved(sums.mapInArrow(_estimates, "grp string, centre array<double>, inverse array<double>, log_determinant double"))
+        now = found.agg(F.sum("log_determinant")).first()[0]
+        if now is None or (before is not None and now > before - LEAST_FALL * count):
+            break
+        estimates, before = found, now
     found = _distances(rows, estimates)
-    median = found.groupBy("grp").agg(_quantile("d2", 0.5).alias("median"))
     typical = 4.351  # median of the chi-squared distribution with 5 degrees of freedom
-    return found.join(median, "grp").withColumn("distance", F.col("d2") * typical / F.greatest("median", F.lit(typical)))
+    medians = found.groupBy("language", "grp").agg(_quantile("d2", 0.5).alias("median"), F.count("*").alias("n"))
+    common = F.sum(F.col("median") * F.col("n")).over(of_language) / F.sum("n").over(of_language)
+    unit = (F.col("n") * F.col("median") + LANGUAGE_WEIGHT * common) / (F.col("n") + LANGUAGE_WEIGHT)
+    units = saved(medians.select("grp", F.greatest(unit, F.lit(typical)).alias("unit")))
+    return _joined(found, units).withColumn("distance", F.col("d2") * typical / F.col("unit"))
 
 
 def quality_rules(documents: DataFrame) -> DataFrame:
@@ -155,10 +182,7 @@ def quality_rules(documents: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rows = saved(rows.withColumn("base_failed", failed).withColumn("x", F.array(*_features())))
     judged = rows.where("not base_failed")
-    large = judged.groupBy("lang", "source").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_GROUP)
-    same = (F.col("l.lang").eqNullSafe(F.col("r.lang"))) & (F.col("l.source").eqNullSafe(F.col("r.source")))
-    name = F.to_json(F.array(F.col("l.lang"), F.when(F.col("n").isNotNull(), F.coalesce("l.source", F.lit("")))))
-    judged = saved(judged.alias("l").join(large.alias("r"), same, "left").select("l.*", name.alias("grp")))
+    judged = judged.withColumns({"language": F.to_json(F.array("lang")), "grp": F.to_json(F.array("lang", "source"))})
     judged = _least_determinant(judged).select("doc_id", *STATS, "base_failed", "distance")
     rest = rows.where("base_failed").select("doc_id", *STATS, "base_failed", F.lit(None).cast("double").alias("distance"))
     kept = ~F.col("base_failed") & (F.col("distance") <= CUT)
