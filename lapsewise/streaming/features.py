@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.columns import resolution_rank, safe_ratio, zero_if_missing
 from ..functions.grouping import first_per_key
 from ..operators import payments as pay
+from ..plans.training import folder_state, path_exists
 from ..session import folder_key, work_dir
 from ..sources.tables import is_folder, read_table, table_path
 
@@ -136,9 +137,19 @@ def run_payment_features_stream(spark: SparkSession, folder: str, purchases: Dat
     return published(spark, table, pay.PAYMENT_FEATURE_COLUMNS)
 
 
-def _stream_dirs(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+def _stream_dirs(spark: SparkSession, folder: str, name: str, source: str) -> tuple[str, str]:
+    """The checkpoint and the published table of a folder's stream.
+
+    Rows that were read already are part of the state for good, so the job stops if a file that an earlier run
+    has read is gone or has another size."""
     key = hashlib.sha1(folder_key(folder).encode()).hexdigest()[:16]
     base = work_dir(spark, "streams", key, name)
+    files, seen = {state.rsplit(":", 1)[0] for state in folder_state(spark, table_path(folder, source))}, f"{base}/files"
+    if path_exists(spark, seen):
+        changed = {row["value"] for row in spark.read.text(seen).collect()} - files
+        if changed:
+            raise ValueError(f"files changed after the stream had read them: {', '.join(sorted(changed))}")
+    spark.createDataFrame([(f,) for f in sorted(files)], "value string").coalesce(1).write.mode("overwrite").text(seen)
     return f"{base}/checkpoint", f"{base}/table"
 
 
@@ -153,7 +164,7 @@ def _arriving_files(spark: SparkSession, folder: str, name: str) -> tuple[str, s
 def generation_usage_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the folder's generations table into the published per-user
     usage table (resuming from its checkpoint) and returns that table."""
-    checkpoint, table = _stream_dirs(spark, folder, "generation_usage")
+    checkpoint, table = _stream_dirs(spark, folder, "generation_usage", "generations")
     source, file_glob = _arriving_files(spark, folder, "generations")
     return run_generation_usage_stream(spark, source, checkpoint, table, file_glob)
 
@@ -161,7 +172,7 @@ def generation_usage_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 def payment_features_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the folder's payment attempts, linked through its purchases,
     into the published per-user payment table and returns that table."""
-    checkpoint, table = _stream_dirs(spark, folder, "payment_features")
+    checkpoint, table = _stream_dirs(spark, folder, "payment_features", "payment_attempts")
     purchases = read_table(spark, folder, "purchases")
     source, file_glob = _arriving_files(spark, folder, "payment_attempts")
     return run_payment_features_stream(spark, source, purchases, checkpoint, table, file_glob)

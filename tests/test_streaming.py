@@ -74,3 +74,14 @@ def test_stream_job_reads_a_table_of_part_files(spark, small):
     folder = tempfile.mkdtemp(prefix="stream-test-")
     spark.read.parquet(f"{small}/generations.parquet").repartition(3).write.parquet(f"{folder}/generations.parquet")
     same_rows(generation_usage_stream_job(spark, folder), generation_usage_stream_job(spark, small))
+
+
+def test_a_replaced_file_stops_the_stream(spark, small, tmp_path):
+    rows = spark.read.parquet(f"{small}/generations.parquet")
+    target = f"{tmp_path}/generations.parquet"
+    rows.coalesce(1).write.parquet(target)
+    first = generation_usage_stream_job(spark, str(tmp_path)).count()
+    assert first == generation_usage_stream_job(spark, str(tmp_path)).count() > 0
+    rows.limit(10).coalesce(1).write.mode("overwrite").parquet(target)
+    with pytest.raises(ValueError):
+        generation_usage_stream_job(spark, str(tmp_path))
