@@ -40,12 +40,14 @@ RESOLUTION_RANK = {
 
 # Payment-region tiers by ISO country code: tier 2 (developed), tier 1
 # (average); every other code, null included, is tier 0.
-COUNTRY_TIER_2 = (
-    "AT AU BE CA CH DE DK FI FR GB HK IE IS JP KR LU NL NO NZ SE SG US"
-).split()
-COUNTRY_TIER_1 = (
-    "AE AR BR CL CN CO CZ GR HU ID IL IN MX MY PH PL PT RO SA TH TR ZA"
-).split()
+COUNTRY_TIER_2 = [
+    "AT", "AU", "BE", "CA", "CH", "DE", "DK", "FI", "FR", "GB", "HK", "IE",
+    "IS", "JP", "KR", "LU", "NL", "NO", "NZ", "SE", "SG", "US",
+]
+COUNTRY_TIER_1 = [
+    "AE", "AR", "BR", "CL", "CN", "CO", "CZ", "GR", "HU", "ID", "IL", "IN",
+    "MX", "MY", "PH", "PL", "PT", "RO", "SA", "TH", "TR", "ZA",
+]
 
 # Signup "frustration" answers grouped by meaning.
 FRUSTRATION_HIGH_COST = ["high-cost", "High cost of top models"]
