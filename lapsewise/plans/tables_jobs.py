@@ -16,10 +16,13 @@ from ..operators import subscriptions as sub
 from ..operators.audit import audit_exports
 from ..operators.drift import feature_drift
 from ..operators.features import feature_table, population
+from ..operators.prompts import prompt_phrases_by_goal
 from ..operators.recovery import payment_retry_recovery
+from ..operators.repair import repair_exports
 from ..operators.retention_curves import cohort_retention
+from ..operators.take_up import recommendation_take_up
 from ..session import use_utc, work_dir
-from ..sources.tables import Tables
+from ..sources.tables import Tables, table_path
 
 
 def tables(spark: SparkSession, folder: str) -> Tables:
@@ -139,6 +142,22 @@ def audit_exports_job(spark: SparkSession, folder: str) -> DataFrame:
     return audit_exports(spark, folder, f"{work_dir(spark, 'findings')}/{uuid.uuid4().hex}")
 
 
+def repair_exports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Repaired copies of an export folder, below the checkpoint folder, and what changed."""
+    tables(spark, folder)
+    return repair_exports(spark, folder, f"{work_dir(spark, 'repaired')}/{uuid.uuid4().hex}")
+
+
+def prompt_phrases_by_goal_job(spark: SparkSession, folder: str) -> DataFrame:
+    generations = spark.read.parquet(table_path(folder, "generations")).select("user_id", "status", "prompt")
+    return prompt_phrases_by_goal(generations, tables(spark, folder).signup_quizzes)
+
+
+def recommendation_take_up_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return recommendation_take_up(t.generations, t.signup_quizzes, t.intent_models, t.model_catalog)
+
+
 def class_distribution_job(spark: SparkSession, folder: str) -> DataFrame:
     return lab.class_distribution(lab.churn_labels(tables(spark, folder).subscribers))
 

@@ -251,25 +251,28 @@ class Run:
             *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "experience", "first_feature")],
             F.coalesce(F.col("used_models"), F.array().cast("array<string>")).alias("used_models"))
 
+    def with_churn_types(self, scored: DataFrame, threshold: float) -> DataFrame:
+        """``user_id, churn_prob, invol_prob, churn_type`` of rows with features and churn_prob.  Only
+        users at or above the cut are scored by the stage-2 model."""
+        m2, _, _, _ = self.type_model()
+        at_risk = scored.where(F.col("churn_prob") >= F.lit(threshold))
+        rest = scored.where(F.col("churn_prob") < F.lit(threshold)).withColumn("invol_prob", F.lit(None).cast("double"))
+        typed = models.with_probability(at_risk, m2, FEATURES, "invol_prob")
+        both = typed.unionByName(rest).select("user_id", "churn_prob", "invol_prob")
+        return thresholds.assign_churn_type(both, threshold)
+
     def scored_cohort(self) -> tuple[DataFrame, dict]:
         """Cohort users with churn_prob, invol_prob (at or above the cut only)
-        and churn_type, and the threshold figures.  Only users at or above
-        the cut are scored by the stage-2 model."""
+        and churn_type, and the threshold figures."""
         spark = self.spark
         m1, info1, _, _ = self.churn_model()
-        m2, _, _, _ = self.type_model()
 
         def stage_one():
             return models.with_probability(self.cohort_features(), m1, FEATURES, "churn_prob")
         scored = written(spark, f"{self.path}/cohort_scores", stage_one)
         cut = thresholds.decision_threshold_values(scored.select(F.col("churn_prob").alias("score")),
                                                    info1["train_churn_rate"], info1["holdout_threshold"])
-        at_risk = scored.where(F.col("churn_prob") >= F.lit(cut["threshold"]))
-        rest = scored.where(F.col("churn_prob") < F.lit(cut["threshold"])).withColumn(
-            "invol_prob", F.lit(None).cast("double"))
-        typed = models.with_probability(at_risk, m2, FEATURES, "invol_prob")
-        both = typed.unionByName(rest).select("user_id", "churn_prob", "invol_prob")
-        assigned = thresholds.assign_churn_type(both, cut["threshold"])
+        assigned = self.with_churn_types(scored, cut["threshold"])
         return written(spark, f"{self.path}/scored_cohort", lambda: assigned), cut
 
     def calibrated_cohort(self) -> DataFrame:
