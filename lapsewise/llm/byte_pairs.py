@@ -100,19 +100,20 @@ class Coder(dict):
     def __missing__(self, word: str) -> bytes:
         data, apart = word.encode(), self.apart
         symbols = data[:-1].decode("latin-1") + chr(data[-1] + 256)
-        last, begin = [-1] * (len(symbols) + 1), [0] * (len(symbols) + 1)
-        last[0] = NO_TOKEN
+        # Per position, the last token of the prefix that ends there, and its size.  Position -1 is the empty prefix.
+        last, sizes, solved = [0] * len(symbols) + [NO_TOKEN << 20], [0] * len(symbols), -1
         for end, (size, token) in self.tokens.iter(symbols):
-            if last[end + 1] < 0:
-                pair = last[end + 1 - size] << 20 | token
-                if pair not in apart:
-                    apart[pair] = self._stay_apart(last[end + 1 - size], token)
-                if apart[pair]:
-                    last[end + 1], begin[end + 1] = token, end + 1 - size
-        ids, end = [], len(symbols)
-        while end:
-            ids.append(last[end])
-            end = begin[end]
+            if end != solved:
+                pair = last[end - size] | token
+                fits = apart.get(pair)
+                if fits is None:
+                    fits = apart[pair] = self._stay_apart(pair >> 20, token)
+                if fits:
+                    last[end], sizes[end], solved = token << 20, size, end
+        ids, end = [], len(symbols) - 1
+        while end >= 0:
+            ids.append(last[end] >> 20)
+            end -= sizes[end]
         if len(self) > KEPT_WORDS:
             self.clear()
         if len(apart) > 2 * KEPT_WORDS:
