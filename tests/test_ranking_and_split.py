@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewise.operators import ranking, sampling
+from lapsewise.plans.training import stage_split
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
@@ -75,3 +76,17 @@ def test_class_weights_example(spark):
                                   "stage int, label int, is_holdout boolean")
     r = sampling.class_weights(split).first()
     assert (r["negatives"], r["positives"], r["positive_weight"]) == (6, 2, 3.0)
+
+
+def test_both_splits_read_the_labels_once(spark):
+    """Finding the cuts takes many passes; only the first may compute the labels."""
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def churned(user_id):
+        computed.add(1)
+        return user_id % 2
+
+    labels = spark.range(40).select(F.col("id").alias("user_id"), churned("id").alias("churned"), F.lit(0).alias("is_invol"))
+    assert stage_split(labels).count() == 60
+    assert computed.value == 40
